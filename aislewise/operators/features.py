@@ -19,24 +19,34 @@ from aislewise.operators.core import INVENTORY_CTES, REPLENISHMENT_CTES, SALES_C
 SERIES = ("store_id", "sku_id")
 
 
-def feat_sales_daily(
-    fact_sales: DataFrame,
+def daily_totals(fact_sales: DataFrame) -> DataFrame:
+    """Per store, item and date: units, revenue, unweighted mean price and a 0/1 promotion flag.
+
+    Money is summed as exact decimals and converted to double once, so the
+    totals do not depend on the order lines arrive in (batch, stream or a
+    re-run after a lost executor all give the same bits).
+    """
+    exact = "decimal(38,10)"
+    return fact_sales.groupBy("store_id", "sku_id", "sale_date").agg(
+        F.sum("units_sold").alias("daily_units_sold"),
+        F.sum(F.col("revenue").cast(exact)).cast("double").alias("daily_revenue"),
+        F.avg(F.col("unit_price_actual").cast(exact)).cast("double").alias("avg_price"),
+        F.max(F.when(F.col("is_promoted"), 1).otherwise(0)).cast("int").alias("was_promoted"),
+    )
+
+
+def daily_context(
+    daily: DataFrame,
     stores: DataFrame,
     products: DataFrame,
     weekend_days: Sequence[int] = (5, 6),
     holiday_months: Sequence[int] = (11, 12),
 ) -> DataFrame:
-    """Per store, item and date: units, revenue, mean price, promotion flag and context.
+    """Calendar flags and store and product attributes for daily totals.
 
     ``day_of_week`` counts from 0 = Sunday; the default weekend is Friday and
     Saturday (days 5 and 6).
     """
-    daily = fact_sales.groupBy("store_id", "sku_id", "sale_date").agg(
-        F.sum("units_sold").alias("daily_units_sold"),
-        F.sum("revenue").alias("daily_revenue"),
-        F.avg("unit_price_actual").alias("avg_price"),
-        F.max(F.when(F.col("is_promoted"), 1).otherwise(0)).cast("int").alias("was_promoted"),
-    )
     st = stores.select("store_id", "region", "foot_traffic_tier", "store_format")
     pr = products.select("sku_id", "category", "subcategory", "is_perishable")
     month = F.month("sale_date")
@@ -67,6 +77,15 @@ def feat_sales_daily(
     )
 
 
+def feat_sales_daily(fact_sales: DataFrame, stores: DataFrame, products: DataFrame, **calendar) -> DataFrame:
+    """Daily sales per store and item with calendar flags and store and product context.
+
+    Lines are aggregated before the dimension joins, so the joins see one row
+    per day instead of one per line.
+    """
+    return daily_context(daily_totals(fact_sales), stores, products, **calendar)
+
+
 def feat_inventory_risk(
     fact_inventory: DataFrame,
     products: DataFrame,
@@ -179,7 +198,8 @@ FEAT_SALES_DAILY_CTE = (
        st.region, st.foot_traffic_tier, st.store_format, p.category, p.subcategory, p.is_perishable
 FROM (
   SELECT store_id, sku_id, sale_date, CAST(sum(units_sold) AS BIGINT) AS daily_units_sold,
-         sum(revenue) AS daily_revenue, avg(unit_price_actual) AS avg_price,
+         CAST(sum(CAST(revenue AS DECIMAL(38, 10))) AS DOUBLE) AS daily_revenue,
+         CAST(sum(CAST(unit_price_actual AS DECIMAL(38, 10))) AS DOUBLE) / count(unit_price_actual) AS avg_price,
          CAST(max(CASE WHEN is_promoted THEN 1 ELSE 0 END) AS INTEGER) AS was_promoted
   FROM fact_sales GROUP BY store_id, sku_id, sale_date
 ) d

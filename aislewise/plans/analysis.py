@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislewise.operators import profiling, quality, validation
 from aislewise.plans.retail import Retail
@@ -137,3 +138,103 @@ def shortfall_cost_check(spark: SparkSession, root: str) -> DataFrame:
 
 def shortfall_stats(spark: SparkSession, root: str) -> DataFrame:
     return validation.shortfall_stats(Retail(spark, root).feat_replenishment_signals)
+
+
+# combined reports -----------------------------------------------------------
+REPORT_SCHEMA = "section string, subject string, item string, metric string, value double"
+
+
+def _long(df: DataFrame, section: str, subject: str, item, metrics: list[str]) -> DataFrame:
+    """Stack ``metrics`` of ``df`` into (section, subject, item, metric, value) rows."""
+    item_col = item if not isinstance(item, str) else F.col(item).cast("string")
+    pairs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+    return df.select(
+        F.lit(section).alias("section"),
+        F.lit(subject).alias("subject"),
+        item_col.alias("item"),
+        F.explode(F.array(*pairs)).alias("_m"),
+    ).select("section", "subject", "item", "_m.metric", "_m.value")
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def eda_report(spark: SparkSession, root: str) -> DataFrame:
+    """One long table behind the exploratory charts: nulls, summaries, outliers, correlation, revenue."""
+    r = Retail(spark, root)
+    facts = _facts(r)
+    dims = {"dim_stores": r.dim_stores, "dim_products": r.dim_products, "dim_suppliers": r.dim_suppliers}
+    nulls = profiling.profile_nulls({**facts, **dims})
+    describe = profiling.profile_describe(facts)
+    outliers = profiling.outliers_iqr(facts)
+    corr = profiling.corr_leadtime_duration(r.fact_replenishment, r.fact_stockouts)
+    return _union_all(
+        [
+            _long(nulls, "nulls", "columns", F.concat_ws(".", "table_name", "column_name"), ["null_count", "null_pct"]),
+            _long(
+                describe,
+                "summary",
+                "measures",
+                F.concat_ws(".", "table_name", "column_name"),
+                ["count", "mean", "std", "min", "q25", "q50", "q75", "max"],
+            ),
+            _long(
+                outliers,
+                "outliers",
+                "measures",
+                F.concat_ws(".", "table_name", "column_name"),
+                ["q1", "q3", "lower", "upper", "outlier_rows", "total_rows", "outlier_pct"],
+            ),
+            _long(corr, "correlation", "lead_time_variance~duration_days", F.lit("all pairs"),
+                  ["pairs", "complete_pairs", "corr"]),
+            _long(profiling.revenue_by_traffic_tier(r.fact_sales, r.dim_stores), "revenue", "traffic_tier",
+                  "foot_traffic_tier", ["avg_revenue", "lines"]),
+            _long(profiling.revenue_monthly(r.fact_sales), "revenue", "month", "sale_month", ["total_revenue"]),
+            _long(profiling.revenue_by_weekday(r.fact_sales), "revenue", "weekday", "weekday", ["avg_revenue"]),
+            _long(profiling.negative_margin_summary(r.fact_sales), "margin", "negative_margin", F.lit("all lines"),
+                  ["negative_margin_txns", "pct_of_all_txns", "total_negative_margin_impact"]),
+        ]
+    )
+
+
+def feature_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Do the supply, reliability, calendar and volatility features separate stockouts and demand?"""
+    r = Retail(spark, root)
+    risk, daily, signals = r.feat_inventory_risk, r.feat_sales_daily, r.feat_replenishment_signals
+    rate_metrics = ["inventory_snapshots", "stocked_out_count", "stockout_rate_pct"]
+    return _union_all(
+        [
+            _long(validation.stockout_rate_by_flag(risk, "insufficient_supply_for_leadtime"), "stockout_rate",
+                  "insufficient_supply_for_leadtime", "insufficient_supply_for_leadtime", rate_metrics),
+            _long(validation.stockout_rate_by_flag(risk, "low_reliability_supplier"), "stockout_rate",
+                  "low_reliability_supplier", "low_reliability_supplier", rate_metrics),
+            _long(validation.mean_units_by_flag(daily, "is_weekend"), "demand", "is_weekend", "is_weekend",
+                  ["avg_units", "rows"]),
+            _long(validation.mean_units_by_flag(daily, "is_holiday_season"), "demand", "is_holiday_season",
+                  "is_holiday_season", ["avg_units", "rows"]),
+            _long(validation.corr_volatility_shortfall(signals), "correlation",
+                  "lead_time_volatility~avg_shortfall_pct", F.lit("store-items"), ["rows", "complete_pairs", "corr"]),
+        ]
+    )
+
+
+def shortfall_revalidation(spark: SparkSession, root: str) -> DataFrame:
+    """Shortfall signals: their summaries, means by stocked-out flag and correlations with it."""
+    r = Retail(spark, root)
+    signals, risk = r.feat_replenishment_signals, r.feat_inventory_risk
+    return _union_all(
+        [
+            _long(validation.shortfall_stats(signals), "summary", "signals", "column_name",
+                  ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
+            _long(validation.shortfall_by_stockout(signals, risk), "mean_by_stockout", "is_stocked_out",
+                  "is_stocked_out", ["snapshots", "avg_shortfall_pct", "shortfall_volatility"]),
+            _long(validation.corr_shortfall_stockout(signals, risk), "correlation", "is_stocked_out",
+                  F.lit("snapshots"), ["corr_shortfall_pct", "corr_volatility"]),
+            _long(validation.shortfall_cost_check(signals), "correlation", "cost_and_emergency", F.lit("store-items"),
+                  ["corr_shortfall_pct_cost", "corr_volatility_cost", "corr_shortfall_pct_emergency"]),
+        ]
+    )

@@ -7,6 +7,7 @@ pushes filters into each scan.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,12 @@ def shared_dir(spark: SparkSession) -> str:
     explicit location put them under this folder, never on a machine-local
     disk, so that a lost executor or a restarted driver still finds them.
     """
-    location = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    location = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not location and sc.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a scratch folder serves.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="aislewise-"))
+        location = sc.getCheckpointDir()
     if not location:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; pass an explicit output location "
@@ -64,4 +70,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder (idempotent)."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_dir(spark)}/aislewise/rdd-checkpoints")
+        sc.setCheckpointDir(f"{shared_dir(spark)}/aislewise/checkpoints")
