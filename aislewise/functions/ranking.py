@@ -1,10 +1,12 @@
 """Global row positions without a single-partition window.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are first counted per leading key (a small table), the counts give
-each key group its starting offset, and a window partitioned by the leading
-key numbers rows inside each group. The positions equal a global
-``row_number`` in the same order.
+``row_number()`` over an unpartitioned window moves every row into one task,
+and numbering inside key groups puts a hot group into one task. Instead the
+rows are range-partitioned on the full sort order plus a unique input-order
+tiebreak, so even a single repeated key is spread over many partitions. The
+sorted layout is checkpointed to the shared folder, each partition's row
+count (one small row per partition) gives its starting offset, and every row's
+position is its offset plus its place inside the partition.
 """
 
 from __future__ import annotations
@@ -14,36 +16,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.sources.raw import ensure_checkpoint_dir
+
 
 def global_position(
     df: DataFrame,
-    lead: Sequence[Column],
-    lead_names: Sequence[str],
-    rest: Sequence[Column],
+    order: Sequence[Column],
     out: str = "position",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = 1-based position of each row ordered by ``lead`` then ``rest``.
+    """Add ``out`` = 1-based position of each row in ``order`` (ties in input order).
 
-    ``lead`` expressions (aliased ``lead_names``) should have far fewer
-    distinct values than the table has rows; groups sharing a lead value are
-    numbered in parallel.
+    The checkpoint fixes the partition layout, so the offsets computed from
+    one pass over it line up with the numbering of another, whatever adaptive
+    execution does to upstream shuffles; it also survives lost executors.
     """
-    keyed = df.select("*", *[c.alias(n) for c, n in zip(lead, lead_names)])
-    counts = keyed.groupBy(*lead_names).agg(F.count(F.lit(1)).alias("_group_rows"))
-    order = [F.col(n).asc_nulls_first() for n in lead_names]
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_group_rows").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_group_rows")
-    w = Window.partitionBy(*lead_names).orderBy(*rest)
-    same_group = [F.col(f"_k.{n}").eqNullSafe(F.col(f"_o.{n}")) for n in lead_names]
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full_order = [*order, F.col("_input_order")]
+    laid_out = (
+        df.withColumn("_input_order", F.monotonically_increasing_id())
+        .repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
+        .checkpoint(eager=True)
+    )
+    tagged = laid_out.withColumn("_part", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+    offsets = (
+        tagged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first"))
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+        .select("_part", "_first", "_offset")
+    )
+    # One row per partition: a size bound known before the join.
     return (
-        keyed.alias("_k")
-        .join(offsets.alias("_o"), same_group, "inner")
-        .select("_k.*", "_o._offset")
-        .withColumn(out, (F.col("_offset") + F.row_number().over(w)).cast("long"))
-        .drop("_offset", *lead_names)
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(out, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("long"))
+        .drop("_part", "_seq", "_first", "_offset", "_input_order")
     )

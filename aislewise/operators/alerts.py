@@ -176,17 +176,12 @@ def severity_rank(c: Column | str = "severity") -> Column:
 def alert_feed(parts: list[DataFrame]) -> DataFrame:
     """All alerts with ``feed_rank`` by severity, then store, type and item.
 
-    Ranks are numbered per (severity, store) group after a count of each
-    group's rows, so no single task orders the whole feed.
+    Ranks come from a range-partitioned sort, so no single task orders the
+    whole feed.
     """
     union = reduce(lambda a, b: a.unionByName(b), [p.select(*ALERT_COLUMNS) for p in parts])
-    return global_position(
-        union,
-        lead=[severity_rank(), F.col("store_id")],
-        lead_names=["_sev", "_store"],
-        rest=[F.col("alert_type"), F.col("sku_id")],
-        out="feed_rank",
-    )
+    order = [severity_rank(), F.col("store_id"), F.col("alert_type"), F.col("sku_id")]
+    return global_position(union, [c.asc_nulls_first() for c in order], out="feed_rank")
 
 
 def empty_feed(spark: SparkSession) -> DataFrame:

@@ -141,17 +141,11 @@ def chronological_split(
     """Label the first floor(fraction × n) rows in (lead, rest) order ``train``, the rest ``test``.
 
     The split is by row count, so one date may fall on both sides. Row
-    positions come from per-(date, store) groups, never a global window.
+    positions come from a range-partitioned sort, never a global window.
     """
     n = df.count()
     cut = math.floor(fraction * n)
-    positioned = global_position(
-        df,
-        lead=[F.col(c) for c in lead],
-        lead_names=[f"_lead_{i}" for i in range(len(lead))],
-        rest=[F.col(c).asc_nulls_first() for c in rest],
-        out="_pos",
-    )
+    positioned = global_position(df, [F.col(c).asc_nulls_first() for c in (*lead, *rest)], out="_pos")
     return positioned.withColumn(side_col, F.when(F.col("_pos") <= cut, "train").otherwise("test")).drop("_pos")
 
 

@@ -28,17 +28,16 @@ def run_ids(spark: SparkSession, root: str) -> list[str]:
 def alert_log_write(feed: DataFrame, root: str, run_ts: str) -> str:
     """Write the feed's seven alert columns as this run's log; returns the run id.
 
-    The feed is gathered into one file: a day's feed is bounded by a few
-    alerts per store and item, and a single file keeps the log readable as
-    one CSV. ``repartition(1)`` adds a shuffle instead of collapsing the
-    stages that compute the feed into one task.
+    The log is range-partitioned on the feed rank: every part file is a
+    headed CSV sorted by rank, and the part files in name order give the
+    feed order, so a large feed is written by many tasks, not one.
     """
     run_id = run_id_of(run_ts)
-    one_file = feed.repartition(1)
+    ordered = feed
     if "feed_rank" in feed.columns:
-        one_file = one_file.sortWithinPartitions("feed_rank")
+        ordered = feed.repartitionByRange("feed_rank").sortWithinPartitions("feed_rank")
     (
-        one_file.select(*[F.col(c).cast("string") for c in ALERT_COLUMNS])
+        ordered.select(*[F.col(c).cast("string") for c in ALERT_COLUMNS])
         .write.mode("overwrite")
         .option("header", True)
         .csv(run_folder(root, run_id))
