@@ -136,3 +136,4 @@ STOCKOUT_CTES = [STG_STOCKOUT_EVENTS_CTE, FACT_STOCKOUTS_CTE]
 FACT_SALES_SQL = with_ctes(SALES_CTES, "SELECT * FROM fact_sales")
 FACT_INVENTORY_SQL = with_ctes(INVENTORY_CTES, "SELECT * FROM fact_inventory")
 FACT_REPLENISHMENT_SQL = with_ctes(REPLENISHMENT_CTES, "SELECT * FROM fact_replenishment")
+FACT_STOCKOUTS_SQL = with_ctes(STOCKOUT_CTES, "SELECT * FROM fact_stockouts")

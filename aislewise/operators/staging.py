@@ -123,3 +123,54 @@ FROM inventory_snapshots""",
 
 STG_REPLENISHMENT_LOGS_SQL = with_ctes([STG_REPLENISHMENT_LOGS_CTE], "SELECT * FROM stg_replenishment_logs")
 STG_STOCKOUT_EVENTS_SQL = with_ctes([STG_STOCKOUT_EVENTS_CTE], "SELECT * FROM stg_stockout_events")
+
+STG_STORES_CTE = (
+    "stg_stores",
+    """SELECT store_id, store_name, region, city, state, store_format, foot_traffic_tier, num_aisles,
+       CAST(open_date AS DATE) AS open_date, sq_footage
+FROM stores""",
+)
+
+STG_PRODUCTS_CTE = (
+    "stg_products",
+    """SELECT sku_id, product_name, brand, category, subcategory, unit_price, unit_cost, unit_weight_g,
+       shelf_life_days, is_perishable, supplier_id, barcode, pack_size, reorder_point, safety_stock
+FROM products""",
+)
+
+STG_SUPPLIERS_CTE = (
+    "stg_suppliers",
+    """SELECT supplier_id, supplier_name, country, lead_time_days_avg, lead_time_days_std, reliability_score,
+       min_order_qty, CAST(contract_start AS DATE) AS contract_start, payment_terms_days
+FROM suppliers""",
+)
+
+STG_PROMOTIONS_CTE = (
+    "stg_promotions",
+    """SELECT promotion_id, promotion_name, promo_type, CAST(start_date AS DATE) AS start_date,
+       CAST(end_date AS DATE) AS end_date, discount_pct, sku_id, store_id, demand_lift_factor
+FROM promotions""",
+)
+
+STG_STORE_LAYOUT_CTE = (
+    "stg_store_layout",
+    """SELECT layout_id, store_id, aisle_id, aisle_name, shelf_id, slot_id, capacity_units, assigned_sku_id,
+       facing_count
+FROM store_layout""",
+)
+
+STG_DEMAND_FORECASTS_CTE = (
+    "stg_demand_forecasts",
+    """SELECT forecast_id, store_id, sku_id, CAST(forecast_date AS DATE) AS forecast_date, forecast_units,
+       forecast_method, CAST(created_at AS DATE) AS created_at, lower_bound_90, upper_bound_90
+FROM demand_forecasts""",
+)
+
+STG_STORES_SQL = with_ctes([STG_STORES_CTE], "SELECT * FROM stg_stores")
+STG_PRODUCTS_SQL = with_ctes([STG_PRODUCTS_CTE], "SELECT * FROM stg_products")
+STG_SUPPLIERS_SQL = with_ctes([STG_SUPPLIERS_CTE], "SELECT * FROM stg_suppliers")
+STG_PROMOTIONS_SQL = with_ctes([STG_PROMOTIONS_CTE], "SELECT * FROM stg_promotions")
+STG_STORE_LAYOUT_SQL = with_ctes([STG_STORE_LAYOUT_CTE], "SELECT * FROM stg_store_layout")
+STG_SALES_TRANSACTIONS_SQL = with_ctes([STG_SALES_CTE], "SELECT * FROM stg_sales_transactions")
+STG_INVENTORY_SNAPSHOTS_SQL = with_ctes([STG_INVENTORY_CTE], "SELECT * FROM stg_inventory_snapshots")
+STG_DEMAND_FORECASTS_SQL = with_ctes([STG_DEMAND_FORECASTS_CTE], "SELECT * FROM stg_demand_forecasts")

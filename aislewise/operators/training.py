@@ -284,6 +284,13 @@ TRAINING_CTES = RISK_CTES + STOCKOUT_CTES + [STOCKOUT_TRAINING_SET_CTE]
 
 STOCKOUT_TRAINING_SET_SQL = with_ctes(TRAINING_CTES, "SELECT * FROM stockout_training_set")
 
+CLASS_BALANCE_SQL = with_ctes(
+    TRAINING_CTES,
+    """SELECT stockout_within_14d, CAST(count(*) AS BIGINT) AS "rows",
+       count(*) * 100.0 / sum(count(*)) OVER () AS share_pct
+FROM stockout_training_set GROUP BY stockout_within_14d""",
+)
+
 STOCKOUT_SPLIT_CTE = (
     "stockout_split",
     """SELECT *, CASE WHEN row_number() OVER (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators import profiling, quality, validation
 from aislewise.plans.retail import Retail
+from aislewise.sources.raw import raw_row_counts
 
 
 def _facts(r: Retail) -> dict[str, DataFrame]:
@@ -18,6 +19,11 @@ def _facts(r: Retail) -> dict[str, DataFrame]:
     }
 
 
+def ingest_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded per raw table."""
+    return raw_row_counts(spark, root)
+
+
 # data quality -----------------------------------------------------------------
 def dq_unique(spark: SparkSession, root: str) -> DataFrame:
     return quality.all_unique_violations(Retail(spark, root).raw.__getitem__)

@@ -12,6 +12,54 @@ from aislewise.operators import reports
 from aislewise.plans.retail import Retail
 
 
+def stg_stores(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).stg_stores
+
+
+def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).stg_products
+
+
+def stg_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).stg_suppliers
+
+
+def stg_promotions(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).stg_promotions
+
+
+def stg_store_layout(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).stg_store_layout
+
+
+def stg_sales_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).stg_sales_transactions
+
+
+def stg_inventory_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).stg_inventory_snapshots
+
+
+def stg_demand_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).stg_demand_forecasts
+
+
+def dim_stores(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).dim_stores
+
+
+def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).dim_products
+
+
+def dim_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).dim_suppliers
+
+
+def fact_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    return Retail(spark, root).fact_stockouts
+
+
 def stg_replenishment_logs(spark: SparkSession, root: str) -> DataFrame:
     return Retail(spark, root).stg_replenishment_logs
 

@@ -42,6 +42,11 @@ def stockout_training_set(spark: SparkSession, root: str) -> DataFrame:
     return training.stockout_training_set(r.feat_inventory_risk, r.fact_stockouts)
 
 
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per label of the labelled snapshots and each label's share."""
+    return training.class_balance(stockout_training_set(spark, root))
+
+
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     split = training.chronological_split(stockout_training_set(spark, root))
     return training.split_summary(split, "snapshot_date")

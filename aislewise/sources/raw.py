@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislewise.sources.schemas import RAW_SCHEMAS
 
@@ -40,6 +42,22 @@ class RawTables:
         raise AttributeError(name)
 
 
+def raw_row_counts(spark: SparkSession, root: str, tables=tuple(RAW_SCHEMAS)) -> DataFrame:
+    """Row count of every raw table, as one small table (each count is a distributed aggregate)."""
+    frames = [
+        read_raw(spark, root, t).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count"
+        )
+        for t in tables
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+RAW_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in RAW_SCHEMAS
+)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
