@@ -37,6 +37,23 @@ WEIGHT = "weight"
 MODEL_INPUTS: tuple[str, ...] = tuple("category_code" if c == "category" else c for c in CLASSIFIER_INPUTS)
 
 
+# Rows per task of a model fit: iterative learners run several small jobs per
+# round, so tiny tasks cost more in scheduling than they save in parallelism.
+ROWS_PER_FIT_TASK = 50_000
+
+
+def fit_layout(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` merged (without a shuffle) to one partition per ``ROWS_PER_FIT_TASK`` rows.
+
+    At least half the session's default parallelism is kept so every fit
+    still uses the cluster, and partitions are only ever merged, never split.
+    """
+    current = df.rdd.getNumPartitions()
+    floor = max(1, df.sparkSession.sparkContext.defaultParallelism // 2)
+    wanted = max(-(-rows // ROWS_PER_FIT_TASK), floor)
+    return df.coalesce(wanted) if wanted < current else df
+
+
 def _flag_sql(flags: Sequence[str], null_code: int | None = None) -> str:
     casts = []
     for f in flags:

@@ -108,11 +108,14 @@ def prepare_split(spark: SparkSession, training_set: DataFrame) -> StockoutSplit
     inputs = [c for c in training.CLASSIFIER_INPUTS if c != "category"]
     total = training_set.count()
     kept = training_set.dropna(subset=inputs)
+    kept_rows = kept.count()
     split = training.chronological_split(kept)
-    train = training.with_class_weight(split.filter(F.col("side") == "train"), "balanced").persist()
-    test = split.filter(F.col("side") == "test").persist()
+    train = models.fit_layout(
+        training.with_class_weight(split.filter(F.col("side") == "train"), "balanced"), kept_rows
+    ).persist()
+    test = models.fit_layout(split.filter(F.col("side") == "test"), kept_rows // 4).persist()
     train_rows = train.count()
-    return StockoutSplit(train, test, train_rows, total - kept.count())
+    return StockoutSplit(train, test, train_rows, total - kept_rows)
 
 
 def evaluate(spark: SparkSession, name: str, model: PipelineModel, s: StockoutSplit) -> DataFrame:
