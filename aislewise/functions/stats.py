@@ -6,6 +6,8 @@ the data, and partial aggregation happens before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,22 +34,21 @@ def complete_pairs(x: Column | str, y: Column | str) -> Column:
     return F.count_if(col_(x).isNotNull() & col_(y).isNotNull())
 
 
-def quartiles(c: Column | str) -> Column:
-    """Exact 0.25, 0.5 and 0.75 quantiles with linear interpolation (array)."""
-    return F.percentile(col_(c).cast("double"), [0.25, 0.5, 0.75])
-
+def describe_aggs(c: Column | str, quartiles: Sequence[float | None], prefix: str = "") -> list[Column]:
+    """count, mean, sample std, min, q25, q50, q75 and max of one column.
 
-def describe_aggs(c: Column | str, prefix: str = "") -> list[Column]:
-    """count, mean, sample std, min, q25, q50, q75 and max of one column."""
+    The three quartiles are computed beforehand (``selection.exact_quantiles``)
+    and enter as constants, so this stays one pass of bounded aggregates.
+    """
     v = col_(c).cast("double")
-    q = quartiles(v)
+    q25, q50, q75 = (F.lit(q).cast("double") for q in quartiles)
     return [
         F.count(v).alias(f"{prefix}count"),
         F.avg(v).alias(f"{prefix}mean"),
         F.stddev_samp(v).alias(f"{prefix}std"),
         F.min(v).alias(f"{prefix}min"),
-        q.getItem(0).alias(f"{prefix}q25"),
-        q.getItem(1).alias(f"{prefix}q50"),
-        q.getItem(2).alias(f"{prefix}q75"),
+        q25.alias(f"{prefix}q25"),
+        q50.alias(f"{prefix}q50"),
+        q75.alias(f"{prefix}q75"),
         F.max(v).alias(f"{prefix}max"),
     ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.columns import count_true, pct
 from aislewise.functions.sqltext import sql_round, with_ctes
+from aislewise.functions.selection import exact_quantiles
 from aislewise.functions.stats import describe_aggs
 from aislewise.operators.core import INVENTORY_CTES, REPLENISHMENT_CTES, SALES_CTES, STOCKOUT_CTES
 from aislewise.sources.schemas import RAW_SCHEMAS
@@ -62,13 +63,17 @@ def profile_nulls(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).filter(F.col("null_count") > 0)
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 def profile_describe(facts: dict[str, DataFrame], measures: dict[str, tuple[str, ...]] = MEASURES) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of each measure."""
     frames = []
     for name, cols in measures.items():
+        qs = exact_quantiles(facts[name], cols, QUARTILES)
         aggs = []
         for i, c in enumerate(cols):
-            aggs += describe_aggs(c, prefix=f"_{i}_")
+            aggs += describe_aggs(c, qs[c], prefix=f"_{i}_")
         agg = facts[name].agg(*aggs)
         structs = [
             F.struct(
@@ -217,8 +222,7 @@ def outliers_iqr(facts: dict[str, DataFrame], measures=OUTLIER_MEASURES, k: floa
     for table, column in measures:
         df = facts[table]
         v = F.col(column).cast("double")
-        q = df.agg(F.percentile(v, [0.25, 0.75]).alias("q")).first()["q"]
-        q1, q3 = (q[0], q[1]) if q is not None else (None, None)
+        q1, q3 = exact_quantiles(df, [column], (0.25, 0.75))[column]
         if q1 is None:
             lower = upper = None
             outside = F.lit(False)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.columns import count_true, pct
 from aislewise.functions.sqltext import sql_round, with_ctes
+from aislewise.functions.selection import exact_quantiles
 from aislewise.functions.stats import complete_pairs, describe_aggs, safe_corr
 from aislewise.operators.features import DAILY_CTES, RISK_CTES, SIGNAL_CTES
 from aislewise.operators.profiling import pearson_from_moments
@@ -120,9 +121,10 @@ def shortfall_cost_check(signals: DataFrame) -> DataFrame:
 
 def shortfall_stats(signals: DataFrame) -> DataFrame:
     cols = ("avg_shortfall_pct", "shortfall_volatility")
+    qs = exact_quantiles(signals, cols, (0.25, 0.5, 0.75))
     aggs = []
     for i, c in enumerate(cols):
-        aggs += describe_aggs(c, prefix=f"_{i}_")
+        aggs += describe_aggs(c, qs[c], prefix=f"_{i}_")
     agg = signals.agg(*aggs)
     structs = [
         F.struct(
