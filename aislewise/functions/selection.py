@@ -1,14 +1,18 @@
 """Exact quantiles by distributed selection.
 
 An exact percentile aggregate keeps every distinct value of its group in one
-task. Here each wanted rank is found by narrowing instead: one pass counts the
-values of every column in equal-width bins between the current bounds, the
-driver picks the bin holding the rank from those counts, and the next pass
-looks only inside that bin. A bin holding a single distinct value, or at most
-``gather_limit`` rows, ends the search; the latter is sorted in one small task.
-Each pass is a distributed aggregation with partial aggregation before its
-shuffle, and what reaches the driver is bounded by the number of targets
-times ``bins``, never by the data.
+task. Here each wanted rank is found by narrowing instead. One pass over the
+table takes counts, extremes and an approximate quantile summary of bounded
+size (``percentile_approx``) per column; the approximate values bracket each
+wanted rank. A second pass counts, per rank, the values below its bracket and
+the values inside it in equal-width bins; the driver picks the bin holding the
+rank from those counts. A bin holding a single distinct value, or at most
+``gather_limit`` rows, ends the search (the latter is sorted in one small
+task); a wider bin becomes the next bracket. If a bracket ever misses its rank
+the search restarts over the column's whole range, so the result is exact
+whatever the approximation did. Each pass is a distributed aggregation with
+partial aggregation before its shuffle, and what reaches the driver is bounded
+by the number of targets times ``bins``, never by the data.
 
 Quantiles use linear interpolation between the two closest ranks, over
 non-null, non-NaN values.
@@ -38,22 +42,38 @@ def exact_quantiles(
     probs: Sequence[float],
     bins: int = 512,
     gather_limit: int = 50_000,
+    accuracy: int = 1_000,
 ) -> dict[str, list[float | None]]:
     """``{column: [quantile per prob]}`` (``None`` for a column without values)."""
     spark = df.sparkSession
-    values = _long(df, columns)
-    stats = {
-        r["cid"]: (r["n"], r["lo"], r["hi"])
-        for r in values.groupBy("cid").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-    }
+    slack = 3.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-slack, slack)})
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        clean = F.when(~F.isnan(v), v)
+        aggs += [
+            F.count(clean).alias(f"n{i}"),
+            F.min(clean).alias(f"lo{i}"),
+            F.max(clean).alias(f"hi{i}"),
+            F.percentile_approx(clean, edges, accuracy).alias(f"q{i}"),
+        ]
+    head = df.agg(*aggs).first()
+    stats = {i: (head[f"n{i}"], head[f"lo{i}"], head[f"hi{i}"]) for i in range(len(columns)) if head[f"n{i}"]}
+    approx = {i: dict(zip(edges, head[f"q{i}"])) for i in stats}
 
-    # One search per (column, rank); each holds [lo, hi] and the count of values below lo.
-    searches: dict[tuple[int, int], list] = {}
+    # One search per (column, rank), holding its current bracket [lo, hi].
+    searches: dict[tuple[int, int], list[float]] = {}
     for cid, (n, lo, hi) in stats.items():
         for p in probs:
             h = (n - 1) * p
+            bracket = [
+                approx[cid][min(1.0, max(0.0, p - slack))],
+                approx[cid][min(1.0, max(0.0, p + slack))],
+            ]
             for rank in {math.floor(h), min(math.floor(h) + 1, n - 1)}:
-                searches[(cid, rank)] = [lo, hi, 0]
+                searches[(cid, rank)] = list(bracket)
+    values = _long(df, columns)
     found: dict[tuple[int, int], float] = {}
 
     while len(found) < len(searches):
@@ -63,16 +83,18 @@ def exact_quantiles(
             [(ids[k], k[0], float(searches[k][0]), float(searches[k][1])) for k in pending],
             "tid int, cid int, lo double, hi double",
         )
-        width = F.col("hi") - F.col("lo")
-        bin_of = F.when(
-            width > 0,
-            F.least(F.floor((F.col("v") - F.col("lo")) / width * F.lit(bins)), F.lit(bins - 1)),
-        ).otherwise(F.lit(0))
+        v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+        inside = F.when(hi > lo, F.least(F.floor((v - lo) / (hi - lo) * F.lit(bins)), F.lit(bins - 1))).otherwise(
+            F.lit(0)
+        )
+        # -1 counts the values below the bracket; values above it are dropped.
+        bin_of = F.when(v < lo, F.lit(-1)).when(v <= hi, inside)
         # The bounds table has one row per open search: a size known before the join.
         counted = (
             values.join(F.broadcast(bounds), "cid")
-            .filter(F.col("v").between(F.col("lo"), F.col("hi")))
-            .groupBy("tid", bin_of.alias("b"))
+            .withColumn("b", bin_of)
+            .filter(F.col("b").isNotNull())
+            .groupBy("tid", "b")
             .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
             .collect()
         )
@@ -81,18 +103,23 @@ def exact_quantiles(
             per_search.setdefault(r["tid"], []).append(r)
         to_gather = []
         for key in pending:
-            lo, hi, below = searches[key]
-            cum = below
+            cum, hit = 0, False
             for r in sorted(per_search.get(ids[key], []), key=lambda r: r["b"]):
-                if cum + r["c"] > key[1]:
+                if r["b"] >= 0 and cum + r["c"] > key[1]:
+                    hit = True
                     if r["bmin"] == r["bmax"]:
                         found[key] = r["bmin"]
                     elif r["c"] <= gather_limit:
                         to_gather.append((key, r["bmin"], r["bmax"], key[1] - cum))
                     else:
-                        searches[key] = [r["bmin"], r["bmax"], cum]
+                        searches[key] = [r["bmin"], r["bmax"]]
+                    break
+                if r["b"] < 0 and r["c"] > key[1]:
                     break
                 cum += r["c"]
+            if not hit:
+                _, gmin, gmax = stats[key[0]]
+                searches[key] = [gmin, gmax]
         if to_gather:
             spots = spark.createDataFrame(
                 [(i, k[0], float(a), float(b)) for i, (k, a, b, _) in enumerate(to_gather)],

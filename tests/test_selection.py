@@ -37,3 +37,11 @@ def test_matches_numpy(spark, bins, gather_limit):
 def test_single_row(spark):
     df = spark.createDataFrame([(7.0,)], "x double")
     assert exact_quantiles(df, ["x"], (0.25, 0.5), bins=2, gather_limit=0) == {"x": [7.0, 7.0]}
+
+
+def test_misleading_brackets_still_give_exact_values(spark):
+    # A coarse summary brackets ranks loosely or wrongly; the search must recover.
+    rows, df = _table(spark)
+    got = exact_quantiles(df, ["a"], PROBS, bins=3, gather_limit=5, accuracy=1)
+    vals = np.array([r[0] for r in rows], dtype=float)
+    assert got["a"] == pytest.approx(list(np.quantile(vals, PROBS)), rel=1e-12, abs=1e-12)
