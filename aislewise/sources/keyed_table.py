@@ -1,7 +1,9 @@
 """A Parquet table kept current by key, for streams that upsert changed rows.
 
-Rows are spread over ``buckets`` folders by a hash of the series key
-(store and item), so an upsert rewrites only the buckets its rows touch.
+Rows are spread over folders by a bucket expression of the key columns: a
+calendar month for tables keyed by day, where new and late rows touch few
+months, or a hash of the key for latest-state tables. An upsert rewrites only
+the folders its rows touch.
 Replacing is idempotent: upserting the same rows twice leaves the same table,
 which makes a replayed micro-batch harmless.
 """
@@ -18,10 +20,15 @@ from aislewise.sources.storage import exists
 BUCKET = "bucket"
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def month_bucket(date_col: str) -> Column:
+    """``yyyyMM`` of a date column."""
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
 def read_table(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """The current rows (without the bucket column); empty when nothing was written yet."""
     if not exists(spark, path):
@@ -34,19 +41,20 @@ def upsert(
     path: str,
     rows: DataFrame,
     replace_keys: Sequence[str],
-    bucket_keys: Sequence[str],
-    buckets: int,
+    bucket: Column,
     drop_keys: DataFrame | None = None,
 ) -> None:
     """Replace stored rows matching ``rows`` (or ``drop_keys``) on ``replace_keys`` with ``rows``.
 
+    ``bucket`` must be computable from the ``replace_keys`` columns alone.
+
     Only the touched buckets are read and rewritten, through Spark's dynamic
     partition overwrite. The merged buckets are checkpointed first, which cuts
     the plan's dependence on the files being replaced.
     """
-    staged = rows.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    staged = rows.withColumn(BUCKET, bucket)
     removals = (drop_keys if drop_keys is not None else rows).select(*replace_keys).distinct()
-    removals = removals.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    removals = removals.withColumn(BUCKET, bucket)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not exists(spark, path):
         staged.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET).parquet(path)

@@ -8,14 +8,18 @@ replayed batch harmless. The stream's checkpoint holds the aggregation state
 and the source offsets, so a restarted query resumes without losing or
 double-counting a line.
 
-The anomaly stream rescores every series that a batch touched: a late line
-changes its day's total and so the scores of that day and of the following
-30 rows of its series, and inserting a new day shifts later row positions.
+The anomaly stream rescores, in every series a batch touched, the days from
+the earliest changed day on: a late line changes its day's total and so the
+scores of that day and of the following 30 rows of its series, and inserting
+a new day shifts later row positions. The 30 rows before that day are the
+only history the new scores need, so older days are neither read into the
+window nor rewritten. Both stored tables keep one folder per month, so a batch
+rewrites only the months it touched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +27,8 @@ from aislewise.operators import anomalies, features
 from aislewise.sources import keyed_table
 
 DAY_KEY = ["store_id", "sku_id", "sale_date"]
+# Rows of history a rolling score looks back over.
+CONTEXT_ROWS = 30
 SERIES_KEY = ["store_id", "sku_id"]
 
 DAILY_SCHEMA = (
@@ -45,13 +51,11 @@ def enrich_daily(totals: DataFrame, stores: DataFrame, products: DataFrame) -> D
 class SalesStreams:
     """Locations of the stored daily and anomaly tables and the stream checkpoint."""
 
-    def __init__(self, spark: SparkSession, daily_path: str, checkpoint: str, anomaly_path: str | None = None,
-                 buckets: int = 16):
+    def __init__(self, spark: SparkSession, daily_path: str, checkpoint: str, anomaly_path: str | None = None):
         self.spark = spark
         self.daily_path = daily_path
         self.anomaly_path = anomaly_path
         self.checkpoint = checkpoint
-        self.buckets = buckets
 
     def daily(self) -> DataFrame:
         return keyed_table.read_table(self.spark, self.daily_path, DAILY_SCHEMA)
@@ -63,7 +67,7 @@ class SalesStreams:
         def apply(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             changed = enrich_daily(batch, stores, products)
-            keyed_table.upsert(self.spark, self.daily_path, changed, DAY_KEY, SERIES_KEY, self.buckets)
+            keyed_table.upsert(self.spark, self.daily_path, changed, DAY_KEY, keyed_table.month_bucket("sale_date"))
             if self.anomaly_path is not None:
                 self._rescore(batch)
             batch.unpersist()
@@ -71,13 +75,21 @@ class SalesStreams:
         return apply
 
     def _rescore(self, batch: DataFrame) -> None:
-        """Recompute the anomaly rows of every series the batch touched and replace them."""
-        series = batch.select(*SERIES_KEY).distinct()
-        touched = self.daily().join(series, SERIES_KEY, "left_semi")
-        rescored = anomalies.anomaly_sales(touched)
-        keyed_table.upsert(
-            self.spark, self.anomaly_path, rescored, SERIES_KEY, SERIES_KEY, self.buckets, drop_keys=series
+        """Recompute the anomaly rows from each touched series' earliest changed day on."""
+        changed = batch.groupBy(*SERIES_KEY).agg(F.min("sale_date").alias("_from"))
+        daily = self.daily().join(changed, SERIES_KEY)
+        recent = daily.filter(F.col("sale_date") >= F.col("_from"))
+        newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.col("sale_date").desc())
+        context = (
+            daily.filter(F.col("sale_date") < F.col("_from"))
+            .withColumn("_k", F.row_number().over(newest_first))
+            .filter(F.col("_k") <= CONTEXT_ROWS)
+            .drop("_k")
         )
+        scored = anomalies.anomaly_sales(recent.unionByName(context).drop("_from"), window=CONTEXT_ROWS)
+        rescored = scored.join(changed, SERIES_KEY).filter(F.col("sale_date") >= F.col("_from")).drop("_from")
+        # Every stored day from ``_from`` on is still a daily row, so its new score replaces it by key.
+        keyed_table.upsert(self.spark, self.anomaly_path, rescored, DAY_KEY, keyed_table.month_bucket("sale_date"))
 
     def start(self, lines: DataFrame, stores: DataFrame, products: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

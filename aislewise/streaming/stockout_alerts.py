@@ -67,7 +67,7 @@ class StockoutAlertStream:
         return alerts.stockout_risk_from_latest(risk, run_ts)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(self.spark, self.state_path, batch, KEY, KEY, self.buckets)
+        keyed_table.upsert(self.spark, self.state_path, batch, KEY, keyed_table.hash_bucket(KEY, self.buckets))
 
     def start(self, snapshots: DataFrame, available_now: bool = True, processing_time: str | None = None
               ) -> StreamingQuery:
