@@ -45,11 +45,11 @@ ROWS_PER_FIT_TASK = 50_000
 def fit_layout(df: DataFrame, rows: int) -> DataFrame:
     """``df`` merged (without a shuffle) to one partition per ``ROWS_PER_FIT_TASK`` rows.
 
-    At least half the session's default parallelism is kept so every fit
-    still uses the cluster, and partitions are only ever merged, never split.
+    At least the session's default parallelism is kept so every fit still
+    uses every core, and partitions are only ever merged, never split.
     """
     current = df.rdd.getNumPartitions()
-    floor = max(1, df.sparkSession.sparkContext.defaultParallelism // 2)
+    floor = max(1, df.sparkSession.sparkContext.defaultParallelism)
     wanted = max(-(-rows // ROWS_PER_FIT_TASK), floor)
     return df.coalesce(wanted) if wanted < current else df
 
