@@ -42,24 +42,24 @@ def upsert(
     rows: DataFrame,
     replace_keys: Sequence[str],
     bucket: Column,
-    drop_keys: DataFrame | None = None,
 ) -> None:
-    """Replace stored rows matching ``rows`` (or ``drop_keys``) on ``replace_keys`` with ``rows``.
+    """Replace stored rows matching ``rows`` on ``replace_keys`` with ``rows``.
 
     ``bucket`` must be computable from the ``replace_keys`` columns alone.
+    Every touched bucket receives at least the upserted rows, so dynamic
+    partition overwrite replaces each touched folder and leaves no stale one.
 
     Only the touched buckets are read and rewritten, through Spark's dynamic
     partition overwrite. The merged buckets are checkpointed first, which cuts
     the plan's dependence on the files being replaced.
     """
     staged = rows.withColumn(BUCKET, bucket)
-    removals = (drop_keys if drop_keys is not None else rows).select(*replace_keys).distinct()
-    removals = removals.withColumn(BUCKET, bucket)
+    removals = rows.select(*replace_keys).distinct().withColumn(BUCKET, bucket)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not exists(spark, path):
         staged.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET).parquet(path)
         return
-    touched = [r[0] for r in removals.select(BUCKET).union(staged.select(BUCKET)).distinct().collect()]
+    touched = [r[0] for r in removals.select(BUCKET).distinct().collect()]
     if not touched:
         return
     current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
