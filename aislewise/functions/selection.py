@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,19 @@ def exact_quantiles(
     accuracy: int = 1_000,
 ) -> dict[str, list[float | None]]:
     """``{column: [quantile per prob]}`` (``None`` for a column without values)."""
+    return exact_quantiles_with(df, columns, probs, (), bins, gather_limit, accuracy)[0]
+
+
+def exact_quantiles_with(
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float],
+    extra: Sequence[Column],
+    bins: int = 512,
+    gather_limit: int = 50_000,
+    accuracy: int = 1_000,
+) -> tuple[dict[str, list[float | None]], Row]:
+    """Like ``exact_quantiles``, also returning the ``extra`` aggregates from the first pass."""
     spark = df.sparkSession
     slack = 3.0 / accuracy
     edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-slack, slack)})
@@ -58,7 +71,7 @@ def exact_quantiles(
             F.max(clean).alias(f"hi{i}"),
             F.percentile_approx(clean, edges, accuracy).alias(f"q{i}"),
         ]
-    head = df.agg(*aggs).first()
+    head = df.agg(*aggs, *extra).first()
     stats = {i: (head[f"n{i}"], head[f"lo{i}"], head[f"hi{i}"]) for i in range(len(columns)) if head[f"n{i}"]}
     approx = {i: dict(zip(edges, head[f"q{i}"])) for i in stats}
 
@@ -149,4 +162,4 @@ def exact_quantiles(
             a, b = found[(cid, lo_rank)], found[(cid, min(lo_rank + 1, n - 1))]
             qs.append(a + (h - lo_rank) * (b - a))
         out[name] = qs
-    return out
+    return out, head

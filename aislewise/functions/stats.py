@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.columns import col_
+from aislewise.functions.selection import exact_quantiles_with
 
 
 def safe_corr(x: Column | str, y: Column | str) -> Column:
@@ -34,21 +35,37 @@ def complete_pairs(x: Column | str, y: Column | str) -> Column:
     return F.count_if(col_(x).isNotNull() & col_(y).isNotNull())
 
 
-def describe_aggs(c: Column | str, quartiles: Sequence[float | None], prefix: str = "") -> list[Column]:
-    """count, mean, sample std, min, q25, q50, q75 and max of one column.
+DESCRIBE_DDL = (
+    "count long, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
+)
 
-    The three quartiles are computed beforehand (``selection.exact_quantiles``)
-    and enter as constants, so this stays one pass of bounded aggregates.
+
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """(column, count, mean, std, min, q25, q50, q75, max) per column, exact quartiles included.
+
+    The plain aggregates ride along with the first pass of the quartile
+    search, so describing a table costs the passes of the search alone.
     """
-    v = col_(c).cast("double")
-    q25, q50, q75 = (F.lit(q).cast("double") for q in quartiles)
+    extra = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        extra += [
+            F.count(v).alias(f"_{i}_count"),
+            F.avg(v).alias(f"_{i}_mean"),
+            F.stddev_samp(v).alias(f"_{i}_std"),
+            F.min(v).alias(f"_{i}_min"),
+            F.max(v).alias(f"_{i}_max"),
+        ]
+    qs, head = exact_quantiles_with(df, columns, (0.25, 0.5, 0.75), extra)
     return [
-        F.count(v).alias(f"{prefix}count"),
-        F.avg(v).alias(f"{prefix}mean"),
-        F.stddev_samp(v).alias(f"{prefix}std"),
-        F.min(v).alias(f"{prefix}min"),
-        q25.alias(f"{prefix}q25"),
-        q50.alias(f"{prefix}q50"),
-        q75.alias(f"{prefix}q75"),
-        F.max(v).alias(f"{prefix}max"),
+        (
+            c,
+            head[f"_{i}_count"],
+            head[f"_{i}_mean"],
+            head[f"_{i}_std"],
+            head[f"_{i}_min"],
+            *qs[c],
+            head[f"_{i}_max"],
+        )
+        for i, c in enumerate(columns)
     ]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.columns import count_true, pct
 from aislewise.functions.sqltext import sql_round, with_ctes
 from aislewise.functions.selection import exact_quantiles
-from aislewise.functions.stats import describe_aggs
+from aislewise.functions.stats import DESCRIBE_DDL, describe_columns
 from aislewise.operators.core import INVENTORY_CTES, REPLENISHMENT_CTES, SALES_CTES, STOCKOUT_CTES
 from aislewise.sources.schemas import RAW_SCHEMAS
 
@@ -63,31 +63,12 @@ def profile_nulls(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).filter(F.col("null_count") > 0)
 
 
-QUARTILES = (0.25, 0.5, 0.75)
-
 
 def profile_describe(facts: dict[str, DataFrame], measures: dict[str, tuple[str, ...]] = MEASURES) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max of each measure."""
-    frames = []
-    for name, cols in measures.items():
-        qs = exact_quantiles(facts[name], cols, QUARTILES)
-        aggs = []
-        for i, c in enumerate(cols):
-            aggs += describe_aggs(c, qs[c], prefix=f"_{i}_")
-        agg = facts[name].agg(*aggs)
-        structs = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                *[
-                    F.col(f"_{i}_{s}").alias(s)
-                    for s in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
-                ],
-            )
-            for i, c in enumerate(cols)
-        ]
-        frames.append(_rows_of(agg, structs))
-    return _union(frames)
+    """count, mean, sample std, min, exact quartiles and max of each measure (one small row each)."""
+    rows = [(name, *stats) for name, cols in measures.items() for stats in describe_columns(facts[name], cols)]
+    spark = next(iter(facts.values())).sparkSession
+    return spark.createDataFrame(rows, f"table_name string, column_name string, {DESCRIBE_DDL}")
 
 
 def profile_quantiles_approx(

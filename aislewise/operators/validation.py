@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.columns import count_true, pct
 from aislewise.functions.sqltext import sql_round, with_ctes
-from aislewise.functions.selection import exact_quantiles
-from aislewise.functions.stats import complete_pairs, describe_aggs, safe_corr
+from aislewise.functions.stats import DESCRIBE_DDL, complete_pairs, describe_columns, safe_corr
 from aislewise.operators.features import DAILY_CTES, RISK_CTES, SIGNAL_CTES
 from aislewise.operators.profiling import pearson_from_moments
 
@@ -120,20 +119,9 @@ def shortfall_cost_check(signals: DataFrame) -> DataFrame:
 
 
 def shortfall_stats(signals: DataFrame) -> DataFrame:
-    cols = ("avg_shortfall_pct", "shortfall_volatility")
-    qs = exact_quantiles(signals, cols, (0.25, 0.5, 0.75))
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += describe_aggs(c, qs[c], prefix=f"_{i}_")
-    agg = signals.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            *[F.col(f"_{i}_{s}").alias(s) for s in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")],
-        )
-        for i, c in enumerate(cols)
-    ]
-    return agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    """count, mean, sample std, min, exact quartiles and max of the two shortfall signals."""
+    rows = describe_columns(signals, ("avg_shortfall_pct", "shortfall_volatility"))
+    return signals.sparkSession.createDataFrame(rows, f"column_name string, {DESCRIBE_DDL}")
 
 
 # ---------------------------------------------------------------------------
