@@ -3,7 +3,7 @@
 A source's target divided by its size is the number of copies that each of its documents should have; the whole part
 is certain, the fraction is a probability. Two documents of a source at a time play for their fractions: words pass
 from one to the other, in a direction drawn so that each keeps its expected share, until one of them is taken or
-left for good. Their sum stays as it was, so a source misses its target by half a document at most. Documents
+left for good. Their sum stays as it was, so a source misses its target by little. Documents
 play in groups of ``GROUP``, longest first, and what remains of each group meets in the next level of a tree.
 """
 
@@ -67,6 +67,27 @@ def _play(seed: int, settled: str):
     return step
 
 
+def _made_up(end: Column, settled: str) -> Column:
+    """The last group's documents, settled. The one left over is taken if that is nearer than leaving it.
+
+    Others of the group change sides where that brings the sum nearer to what it should be.
+    """
+    taken = (end["carry"]["p"] >= 0.5).cast("int")
+    last = F.array(F.struct(end["carry"]["row"].alias("row"), taken.alias("extra"))).cast(settled)
+
+    def step(state: Column, x: Column) -> Column:
+        change = (1 - 2 * x["extra"]) * (x["row"]["size"] * x["row"]["times"]).cast("double")
+        nearer = F.abs(state["over"] + change) < F.abs(state["over"])
+        over = F.when(nearer, state["over"] + change).otherwise(state["over"])
+        extra = F.when(nearer, 1 - x["extra"]).otherwise(x["extra"])
+        done = F.array(F.struct(x["row"].alias("row"), extra.alias("extra"))).cast(settled)
+        return F.struct(over.alias("over"), F.concat(state["done"], done).alias("done"))
+
+    over = (taken - end["carry"]["p"]) * end["carry"]["size"]
+    start = F.struct(over.alias("over"), last.alias("done"))
+    return F.aggregate(end["done"], start, step)["done"]
+
+
 def with_copies(
     sized: DataFrame, weights: Sequence[int] = (5, 2, 1), most_copies: int = 3, seed: int = 17
 ) -> DataFrame:
@@ -112,12 +133,12 @@ def with_copies(
         folded = folded.select("group", F.aggregate("players", start, _play(seed + level, settled)).alias("end"))
         folded.write.parquet(f"{work}/level-{level}")
         folded = spark.read.parquet(f"{work}/level-{level}")
-        parts.append(folded.select(F.explode("end.done").alias("d")).select("d.row", "d.extra"))
-        playing = folded.select("end.carry.*", F.floor(F.col("group") / GROUP).alias("group"))
+        done = _made_up(F.col("end"), settled) if groups == 1 else F.col("end.done")
+        parts.append(folded.select(F.explode(done).alias("d")).select("d.row", "d.extra"))
         if groups == 1:
             break
+        playing = folded.select("end.carry.*", F.floor(F.col("group") / GROUP).alias("group"))
         groups, level = (groups - 1) // GROUP + 1, level + 1
-    parts.append(playing.select("row", (F.col("p") >= 0.5).cast("int").alias("extra")))
     return (
         reduce(DataFrame.union, parts)
         .select("row.*", (F.col("row.whole") + F.col("extra")).alias("copies"))
