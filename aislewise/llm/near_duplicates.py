@@ -80,8 +80,8 @@ def _signatures(width: int):
     return of_batches
 
 
-def _exact(width: int, percent: int):
-    """Keep the pairs whose full shingle sets have 100 * intersection >= percent * union."""
+def _compared(width: int):
+    """Sizes of two texts' full shingle sets and of their intersection, with a bitmap of what only the first one has."""
 
     def shingle_set(text) -> np.ndarray:
         _, _, data, at = next(text_chunks(pa.array([text], text.type)))
@@ -90,22 +90,44 @@ def _exact(width: int, percent: int):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, None
         for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            a_texts, b_texts = batch.column("a_text"), batch.column("b_text")
-            for i, b in enumerate(batch.column("b").to_pylist()):
-                if hub != (b, len(b_texts[i].as_buffer())):
-                    hub, hub_set = (b, len(b_texts[i].as_buffer())), shingle_set(b_texts[i])
-                own = shingle_set(a_texts[i])
-                both = len(np.intersect1d(own, hub_set, assume_unique=True))
-                keep[i] = 100 * both >= percent * (len(own) + len(hub_set) - both)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            rows, extra = [], np.zeros((len(batch), SKETCH_WORDS * 64), np.uint8)
+            for i, (a_text, b_text) in enumerate(zip(batch.column("a_text"), batch.column("b_text"), strict=True)):
+                # Pairs come sorted by their second text.
+                if hub is None or not hub.equals(b_text):
+                    hub, hub_set = b_text, shingle_set(b_text)
+                own = shingle_set(a_text)
+                common = np.isin(own, hub_set, assume_unique=True)
+                extra[i, (own[~common] % np.uint64(SKETCH_WORDS * 64)).astype(np.int64)] = 1
+                rows.append((len(own), len(hub_set), int(common.sum())))
+            bits = list(np.packbits(extra, axis=1).view(np.int64))
+            sizes = np.array(rows, np.int64).reshape(-1, 3)
+            columns = [*batch.select(["a", "b"]).columns, *map(pa.array, sizes.T), pa.array(bits, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "a_size", "b_size", "both", "extra"])
 
     return of_batches
 
 
+def _may_link(percent: int) -> Column:
+    """Whether two nodes can be similar enough, given how each compares with the centre of their bucket.
+
+    They share no more of the centre than either does; of the rest, no more than bits that are set in both their bitmaps
+    and shingles hidden behind others of the same bit. True where either was not compared.
+    """
+    size, both, hidden = (lambda x, c=c: F.col(f"{x}{c}") for c in ("size", "both", "hidden"))
+    rest = _bits("a_extra", "extra", Column.bitwiseAND)
+    most = F.least(both("a_"), both("")) + rest + F.least(hidden("a_"), hidden(""))
+    return F.coalesce(100 * most >= percent * (size("a_") + size("") - most), F.lit(True))
+
+
+def _bits(one: str, other: str, combine) -> Column:
+    """Set bits of two bitmaps combined word by word."""
+    # As one long expression this would be too large a method for the JVM to compile.
+    return F.aggregate(F.zip_with(one, other, lambda x, y: F.bit_count(combine(x, y))), F.lit(0), lambda n, x: n + x)
+
+
 def _distance(one: str, other: str) -> Column:
     """Bits that differ between two odd sketches."""
-    return reduce(Column.__add__, (F.bit_count(F.col(one)[i].bitwiseXOR(F.col(other)[i])) for i in range(SKETCH_WORDS)))
+    return _bits(one, other, Column.bitwiseXOR)
 
 
 def _most_distance(similarity: float) -> int:
@@ -175,54 +197,63 @@ def _groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
     )
     keyed = nodes.select("node", "odd", F.explode("bands").alias("key"))
     crowded = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
-    buckets = stored(keyed.join(crowded, "key"), "buckets")
-    typical = buckets.groupBy("node").agg(F.sum("crowd").alias("rank"))
+    crowds = stored(keyed.join(crowded, "key"), "crowds")
+    # The most typical member of a bucket is the one whose buckets hold the most nodes.
+    buckets = crowds.drop("crowd").join(crowds.groupBy("node").agg(F.sum("crowd").alias("rank")), "node")
     centres = (
-        buckets.select("node", "key")
-        .join(typical, "node")
-        .groupBy("key")
+        buckets.groupBy("key")
         .agg(F.max(F.struct("rank", -F.col("node"))).alias("top"))
         .select("key", (-F.col("top.col2")).alias("centre"))
     )
-    centred = stored(buckets.join(centres, "key").select("key", "node", "odd", "centre"), "centred")
+    centred = stored(buckets.join(centres, "key"), "centred")
     least = percent / 100 - ESTIMATE_MARGIN
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
         a, b = (docs.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-        exact = pairs.distinct().join(a, "a").join(b, "b").mapInArrow(_exact(width, percent), "a long, b long")
-        return stored(exact.distinct(), name)
+        return stored(
+            pairs.distinct().join(a, "a").join(b, "b").mapInArrow(
+                _compared(width), "a long, b long, a_size long, b_size long, both long, extra array<long>"
+            ),
+            name,
+        )
 
+    linked = 100 * F.col("both") >= percent * (F.col("a_size") + F.col("b_size") - F.col("both"))
     centre = nodes.select(F.col("node").alias("centre"), F.col("odd").alias("centre_odd"))
-    # An id that repeats with several texts ties their nodes together.
-    several = members.groupBy("id").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    links = (
-        centred.where("node != centre")
-        .dropDuplicates(["node", "centre"])
+    with_centre = compared(
+        centred.dropDuplicates(["node", "centre"])
         .join(centre, "centre")
         .where(_distance("odd", "centre_odd") <= _most_distance(least))
-        .select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        .select(F.col("node").alias("a"), F.col("centre").alias("b")),
+        "with-centre",
+    )
+    # An id that repeats with several texts ties their nodes together, and its comparisons tell nothing about others.
+    several = members.groupBy("id").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    links = with_centre.where(linked & (F.col("a") != F.col("b"))).select("a", "b")
+    links = links.union(members.join(several, "id").where("node != b").select("node", "b")).distinct()
+    known = with_centre.groupBy(F.col("a").alias("node"), F.col("b").alias("centre")).agg(
+        F.count(F.lit(1)).alias("n"), F.first("a_size").alias("size"), F.first("both").alias("both"), F.first("extra").alias("extra")
     )
-    links = confirmed(links, "links-centre").union(members.join(several, "id").where("node != b").select("node", "b"))
-    for step in ("nearest", "others"):
+    alone = F.aggregate("extra", F.lit(0), lambda n, x: n + F.bit_count(x))
+    known = known.where("n = 1").drop("n").withColumn("hidden", F.col("size") - F.col("both") - alone)
+    centred = stored(centred.join(known, ["node", "centre"], "left"), "known")
+    facts = ["odd", "rank", "size", "both", "extra", "hidden"]
+    for step in ("second", "others"):
         groups = connected_components(links, f"{work}/groups-{step}")
         main = groups.select(F.col("node").alias("centre"), F.col("component").alias("main"))
-        placed = stored(
-            centred.join(groups, "node", "left")
-            .join(main, "centre", "left")
-            .select("key", "node", "odd", F.coalesce("component", "node").alias("component"), F.coalesce("main", "centre").alias("main")),
-            f"placed-{step}",
-        )
+        own, others = F.coalesce("component", "node").alias("component"), F.coalesce("main", "centre").alias("main")
+        placed = centred.join(groups, "node", "left").join(main, "centre", "left").select("key", "node", *facts, own, others)
+        placed = stored(placed, f"placed-{step}")
         apart = placed.where("component != main").select(
-            "key", F.col("node").alias("a"), F.col("odd").alias("a_odd"), F.col("component").alias("a_component")
-        )
-        pairs = (
-            apart.join(placed, "key")
-            .where((F.col("a_component") != F.col("component")) & (_distance("a_odd", "odd") <= _most_distance(least)))
-            .select("a", "component", F.struct(_distance("a_odd", "odd").alias("distance"), F.col("node").alias("b")).alias("to"))
+            "key", F.col("node").alias("a"), F.col("component").alias("a_component"), *(F.col(c).alias(f"a_{c}") for c in facts)
         )
-        if step == "nearest":
-            pairs = pairs.groupBy("a", "component").agg(F.min("to").alias("to"))
-        links = links.union(confirmed(pairs.select("a", "to.b"), f"links-{step}"))
+        others = placed
+        if step == "second":
+            # What is not with a bucket's centre may be a group of its own, with a centre of its own.
+            second = apart.groupBy("key").agg(F.max(F.struct("a_rank", -F.col("a"))).alias("top"))
+            others = placed.join(second.select("key", (-F.col("top.col2")).alias("node")), ["key", "node"])
+        near = _distance("a_odd", "odd") <= _most_distance(least)
+        pairs = apart.join(others, "key").where((F.col("a_component") != F.col("component")) & near & _may_link(percent))
+        links = links.union(compared(pairs.select("a", F.col("node").alias("b")), step).where(linked).select("a", "b"))
     groups = connected_components(links, f"{work}/groups")
     components = (
         members.join(groups, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component"))
