@@ -21,12 +21,12 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 #: For each rule its measure, and the ranges in which it votes good and bad; elsewhere it abstains.
 RULES = {
-    "symbols": (F.col("n_symbols") / F.col("n_words"), (0.0, 0.02), (0.1, None)),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), (0.0, 0.15), (0.3, None)),
-    "shouts": (F.col("n_shouts") / F.col("n_words"), (0.0, 0.02), (0.1, None)),
-    "marks": (F.col("n_marks") / F.col("n_words"), (0.0, 0.3), (0.45, None)),
-    "word_length": (F.col("word_chars") / F.col("n_words"), (3.0, 10.0), (15.0, None)),
-    "repetition": (F.col("n_repeat_words") / F.col("n_words"), (0.0, 0.1), (0.4, None)),
+    "symbols": ("n_symbols / n_words", (0.0, 0.02), (0.1, None)),
+    "capitals": ("n_capitals / word_chars", (0.0, 0.15), (0.3, None)),
+    "shouts": ("n_shouts / n_words", (0.0, 0.02), (0.1, None)),
+    "marks": ("n_marks / n_words", (0.0, 0.3), (0.45, None)),
+    "word_length": ("word_chars / n_words", (3.0, 10.0), (15.0, None)),
+    "repetition": ("n_repeat_words / n_words", (0.0, 0.1), (0.4, None)),
 }
 
 
@@ -72,7 +72,10 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def votes(rules: dict = RULES) -> dict[str, Column]:
     """Each rule's vote on a measured row: 1 good, 0 bad, null where it abstains."""
     within = lambda m, low, high: (m >= low) & (m <= high) if high is not None else m >= low
-    return {name: F.when(within(m, *bad), 0).when(within(m, *good), 1) for name, (m, good, bad) in rules.items()}
+    return {
+        name: F.when(within(F.expr(measure), *bad), 0).when(within(F.expr(measure), *good), 1)
+        for name, (measure, good, bad) in rules.items()
+    }
 
 
 def learn_rules(measured: DataFrame, rules: dict = RULES, rounds: int = 100) -> dict:
@@ -90,9 +93,9 @@ def learn_rules(measured: DataFrame, rules: dict = RULES, rounds: int = 100) ->
         rates = {}
         for k in rules:
             for c, share in enumerate((good, [1 - g for g in good])):
-                for vote in (0, 1, None):
-                    cast = sum(p.n * x for p, x in zip(patterns, share, strict=True) if p[k] == vote)
-                    rates[k, vote, c] = (cast + 1) / (total[c] + 3)
+                cast = [sum(p.n * x for p, x in zip(patterns, share, strict=True) if p[k] == vote) for vote in (0, 1)]
+                # An abstention says nothing either way.
+                rates |= {(k, vote, c): (cast[vote] + 1) / (sum(cast) + 2) for vote in (0, 1)} | {(k, None, c): 1.0}
         before, model = model, {"odds": (total[0] + 1) / (total[1] + 1), "rates": rates}
         good = []
         for p in patterns:
