@@ -2,11 +2,12 @@
 
 Every window of ``WINDOW`` bytes is assigned to its anchor, the stretch of ``GRAM`` bytes in it with the smallest hash. Equal
 windows have equal anchors, so only the surroundings of anchors that occur twice are looked at, and only with
-others of the same anchor: shards are ranges of anchors, and no shard has to be searched for another's windows.
+others of the same anchor: shards are sets of anchors, and no shard has to be searched for all of another's windows.
 
 A shard is read in blocks. A block's texts get a suffix array, by doubling the sorted length of those
 suffixes that are still tied (Larsson and Sadakane), and common prefixes of neighbours (Kasai), which show the
-equal windows. Anchors at the edge of a block may go on in another one; their windows are hashed and counted instead.
+equal windows. Anchors at the edge of a block may go on in another one, and very common ones are split over several
+tasks; hashes of their windows are counted across blocks.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from aislewise.llm.shingles import mix, text_chunks
 from aislewise.sources.raw import new_work_dir
 
 GRAM = 16
+#: An anchor with more occurrences is split into parts of about this many.
+SPLIT_ROWS = 5000
 TEXT = ["doc", "version"]
 #: The smallest number that takes 1, 2, ... 8 bytes.
 _BYTE_LIMITS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
@@ -143,54 +146,56 @@ def _anchors(window: int):
 
 def _surroundings(window: int):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [*TEXT, "anchor", "start", "bytes"]
+        names = [*TEXT, "anchor", "part", "split", "start", "bytes"]
         for batch in batches:
             for doc, version, text, runs in zip(*(batch.column(c) for c in (*TEXT, "text", "runs")), strict=True):
                 whole, runs = text.as_buffer().to_pybytes(), runs.as_py()
-                out = [(r["anchor"], r["start"], whole[r["start"] : r["start"] + r["count"] + window - 1]) for r in runs]
+                out = [(r["anchor"], r["part"], r["split"], r["start"], whole[r["start"] : r["start"] + r["count"] + window - 1]) for r in runs]
                 ids = [pa.repeat(doc, len(out)), pa.repeat(version, len(out))]
-                kinds = [pa.int64(), pa.int32(), pa.binary()]
+                kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([*ids, *(pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True))], names)
 
     return of_batches
 
 
 def _repeats(window: int):
-    """Spans of repeated windows of a block; for the anchors at its edges, each window with its hash."""
+    """Spans of the repeated windows of a block of surroundings sorted by anchor.
+
+    Anchors that may also be in other blocks, at the edges of this one or split on purpose, add a row with a hash for each
+    window of their distinct surroundings; ``open`` marks those that this block has only once.
+    """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             anchor, start = batch.column("anchor").to_numpy(), batch.column("start").to_numpy()
-            edge = (anchor == anchor[0]) | (anchor == anchor[-1])
-            rows, begin, end, hashes = [], [], [], []
-            for i in np.flatnonzero(edge):
-                text = batch.column("bytes")[i].as_py()
-                for p in range(len(text) - window + 1):
+            elsewhere = (anchor == anchor[0]) | (anchor == anchor[-1]) | batch.column("split").to_numpy(zero_copy_only=False)
+            distinct = batch.column("bytes").dictionary_encode()
+            kind, texts = distinct.indices.to_numpy(), distinct.dictionary.to_pylist()
+            _, member = np.unique(kind, return_index=True)
+            often = repeated_windows(texts, np.bincount(kind), window)
+            last = np.cumsum([len(t) - window + 1 for t in texts])
+            spans, rows, begin, end, hashes, single = [], [], [], [], [], []
+            for k, (a, b) in enumerate(zip(np.concatenate([[0], last[:-1]]), last, strict=True)):
+                turn = np.flatnonzero(np.diff(often[a:b].astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+                spans.append([(p, q - 1 + window) for p, q in turn.tolist()])
+                if elsewhere[i := member[k]]:
+                    rows += [i] * (b - a)
+                    begin += range(start[i], start[i] + b - a)
+                    hashes += [xxhash.xxh3_128_digest(texts[k][p : p + window]) for p in range(b - a)]
+                    single += (~often[a:b]).tolist()
+            end = [p + window for p in begin]
+            for i, k in enumerate(kind):
+                for p, q in spans[k]:
                     rows.append(i)
                     begin.append(start[i] + p)
-                    hashes.append(xxhash.xxh3_128_digest(text[p : p + window]))
-            end = [b + window for b in begin]
-            inner = np.flatnonzero(~edge)
-            if len(inner):
-                distinct = batch.column("bytes").take(pa.array(inner)).dictionary_encode()
-                kind, texts = distinct.indices.to_numpy(), distinct.dictionary.to_pylist()
-                often = repeated_windows(texts, np.bincount(kind), window)
-                last = np.cumsum([len(t) - window + 1 for t in texts])
-                spans = []
-                for a, b in zip(np.concatenate([[0], last[:-1]]), last, strict=True):
-                    turn = np.flatnonzero(np.diff(often[a:b].astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-                    spans.append([(p, q - 1 + window) for p, q in turn.tolist()])
-                for i, k in zip(inner, kind, strict=True):
-                    for p, q in spans[k]:
-                        rows.append(i)
-                        begin.append(start[i] + p)
-                        end.append(start[i] + q)
-                        hashes.append(None)
+                    end.append(start[i] + q)
+            settled = len(rows) - len(hashes)
             ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in TEXT]
-            columns = [*ids, pa.array(begin, pa.int32()), pa.array(end, pa.int32()), pa.array(hashes, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*TEXT, "begin", "end", "hash"])
+            columns = [*ids, pa.array(begin, pa.int32()), pa.array(end, pa.int32())]
+            columns += [pa.array(hashes + [None] * settled, pa.binary()), pa.array(single + [False] * settled)]
+            yield pa.RecordBatch.from_arrays(columns, [*TEXT, "begin", "end", "hash", "open"])
 
     return of_batches
 
@@ -234,18 +239,24 @@ def without_repeated_strings(documents: DataFrame, window: int = 200) -> DataFra
         return spark.read.parquet(f"{work}/{name}")
 
     runs = stored(texts.mapInArrow(_anchors(window), "doc long, version long, anchor long, start int, count int"), "anchors")
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    runs = runs.join(shared, "anchor").distinct().groupBy(TEXT).agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
+    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = F.ceil(F.col("n") / SPLIT_ROWS)
+    part = F.pmod(F.xxhash64("doc", "start"), parts).cast("int").alias("part")
+    run = F.struct("anchor", "start", "count", part, (parts > 1).alias("split"))
+    runs = runs.distinct().join(shared, "anchor").groupBy(TEXT).agg(F.collect_list(run).alias("runs"))
     around = texts.join(runs, TEXT).mapInArrow(
-        _surroundings(window), "doc long, version long, anchor long, start int, bytes binary"
+        _surroundings(window), "doc long, version long, anchor long, part int, split boolean, start int, bytes binary"
+    )
+    found = stored(
+        around.repartition("anchor", "part").sortWithinPartitions("anchor").mapInArrow(
+            _repeats(window), "doc long, version long, begin int, end int, hash binary, open boolean"
+        ),
+        "repeats",
     )
-    order = ["anchor", "doc", "start"]
-    spans = "doc long, version long, begin int, end int, hash binary"
-    found = stored(around.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_repeats(window), spans), "repeats")
     edge = found.where("hash is not null")
     often = edge.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     columns = [*TEXT, "begin", "end"]
-    repeats = found.where("hash is null").select(columns).union(edge.join(often, "hash").select(columns))
+    repeats = found.where("hash is null").select(columns).union(edge.where("open").join(often, "hash").select(columns))
     repeats = repeats.groupBy(TEXT).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     joined = documents.select(F.struct("*").alias("row"), *ids).join(repeats, TEXT, "left").select("row.*", "spans")
     kinds = {"kept": T.BinaryType(), "n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType()}
