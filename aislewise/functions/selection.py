@@ -6,9 +6,8 @@ table takes counts, extremes and an approximate quantile summary of bounded
 size (``percentile_approx``) per column; the approximate values bracket each
 wanted rank. A second pass counts, per rank, the values below its bracket and
 the values inside it in equal-width bins; the driver picks the bin holding the
-rank from those counts. A bin holding a single distinct value, or at most
-``gather_limit`` rows, ends the search (the latter is sorted in one small
-task); a wider bin becomes the next bracket. If a bracket ever misses its rank
+rank from those counts. A bin holding a single distinct value ends the
+search; a wider one becomes the next bracket. If a bracket ever misses its rank
 the search restarts over the column's whole range, so the result is exact
 whatever the approximation did. Each pass is a distributed aggregation with
 partial aggregation before its shuffle, and what reaches the driver is bounded
@@ -41,11 +40,10 @@ def exact_quantiles(
     columns: Sequence[str],
     probs: Sequence[float],
     bins: int = 512,
-    gather_limit: int = 50_000,
     accuracy: int = 1_000,
 ) -> dict[str, list[float | None]]:
     """``{column: [quantile per prob]}`` (``None`` for a column without values)."""
-    return exact_quantiles_with(df, columns, probs, (), bins, gather_limit, accuracy)[0]
+    return exact_quantiles_with(df, columns, probs, (), bins, accuracy)[0]
 
 
 def exact_quantiles_with(
@@ -54,7 +52,6 @@ def exact_quantiles_with(
     probs: Sequence[float],
     extra: Sequence[Column],
     bins: int = 512,
-    gather_limit: int = 50_000,
     accuracy: int = 1_000,
 ) -> tuple[dict[str, list[float | None]], Row]:
     """Like ``exact_quantiles``, also returning the ``extra`` aggregates from the first pass."""
@@ -114,7 +111,6 @@ def exact_quantiles_with(
         per_search: dict[int, list] = {}
         for r in counted:
             per_search.setdefault(r["tid"], []).append(r)
-        to_gather = []
         for key in pending:
             cum, hit = 0, False
             for r in sorted(per_search.get(ids[key], []), key=lambda r: r["b"]):
@@ -122,8 +118,6 @@ def exact_quantiles_with(
                     hit = True
                     if r["bmin"] == r["bmax"]:
                         found[key] = r["bmin"]
-                    elif r["c"] <= gather_limit:
-                        to_gather.append((key, r["bmin"], r["bmax"], key[1] - cum))
                     else:
                         searches[key] = [r["bmin"], r["bmax"]]
                     break
@@ -133,21 +127,6 @@ def exact_quantiles_with(
             if not hit:
                 _, gmin, gmax = stats[key[0]]
                 searches[key] = [gmin, gmax]
-        if to_gather:
-            spots = spark.createDataFrame(
-                [(i, k[0], float(a), float(b)) for i, (k, a, b, _) in enumerate(to_gather)],
-                "gid int, cid int, lo double, hi double",
-            )
-            sorted_bins = {
-                r["gid"]: r["vs"]
-                for r in values.join(F.broadcast(spots), "cid")
-                .filter(F.col("v").between(F.col("lo"), F.col("hi")))
-                .groupBy("gid")
-                .agg(F.sort_array(F.collect_list("v")).alias("vs"))
-                .collect()
-            }
-            for i, (key, _, _, offset) in enumerate(to_gather):
-                found[key] = sorted_bins[i][offset]
 
     out: dict[str, list[float | None]] = {}
     for cid, name in enumerate(columns):

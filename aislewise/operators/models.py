@@ -37,21 +37,14 @@ WEIGHT = "weight"
 MODEL_INPUTS: tuple[str, ...] = tuple("category_code" if c == "category" else c for c in CLASSIFIER_INPUTS)
 
 
-# Rows per task of a model fit: iterative learners run several small jobs per
-# round, so tiny tasks cost more in scheduling than they save in parallelism.
-ROWS_PER_FIT_TASK = 50_000
+# Tasks of a model fit. Forests draw their samples by partition, so a fixed number keeps a fit the same on any
+# cluster; for very large training sets pass more.
+FIT_PARTITIONS = 16
 
 
-def fit_layout(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` merged (without a shuffle) to one partition per ``ROWS_PER_FIT_TASK`` rows.
-
-    At least the session's default parallelism is kept so every fit still
-    uses every core, and partitions are only ever merged, never split.
-    """
-    current = df.rdd.getNumPartitions()
-    floor = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    wanted = max(-(-rows // ROWS_PER_FIT_TASK), floor)
-    return df.coalesce(wanted) if wanted < current else df
+def fit_layout(df: DataFrame, order: Sequence[str], partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """``df`` in ``partitions`` parts that depend only on its rows: dealt by a hash of ``order``, then sorted by it."""
+    return df.repartition(partitions, F.xxhash64(*order)).sortWithinPartitions(*order)
 
 
 def _flag_sql(flags: Sequence[str], null_code: int | None = None) -> str:
@@ -258,11 +251,13 @@ def demand_encoder(train: DataFrame) -> list[Transformer]:
     """Alphabetical codes for region, traffic tier and category from ``train``; flags 0/1 (null −1)."""
     indexers = Pipeline(
         stages=[
-            StringIndexer(inputCol=c, outputCol=f"{c}__code", stringOrderType="alphabetAsc", handleInvalid="keep")
+            StringIndexer(inputCol=c, outputCol=f"{c}__index", stringOrderType="alphabetAsc", handleInvalid="keep")
             for c in FORECAST_CATEGORICALS
         ]
     ).fit(train)
-    flags = SQLTransformer(statement=f"SELECT *, {_flag_sql(FORECAST_FLAGS, null_code=-1)} FROM __THIS__")
+    # The cast drops the list of categories, so trees split on the code as a number, however many there are.
+    codes = ", ".join(f"CAST({c}__index AS DOUBLE) AS {c}__code" for c in FORECAST_CATEGORICALS)
+    flags = SQLTransformer(statement=f"SELECT *, {codes}, {_flag_sql(FORECAST_FLAGS, null_code=-1)} FROM __THIS__")
     return [*indexers.stages, flags]
 
 

@@ -377,8 +377,9 @@ def shortfall_preview(fact_replenishment: DataFrame, n: int = 10) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = 200_000, seed: int = 0, margin: float = 6.0) -> DataFrame:
     """A uniform sample of exactly min(n, rows) rows without replacement.
 
-    Every row draws a seeded uniform key; the n smallest keys form the
-    sample, which makes every subset of size n equally likely. A Bernoulli
+    A hash of the seed and the row gives every row its key, so the same seed
+    and rows give the same sample however the files are split; the n smallest
+    keys form the sample. Identical rows are drawn one after the other. A
     pre-filter keeps about ``n + margin·√n`` candidates so the final ordering
     sorts only those, never the whole table, and the threshold is widened in
     the rare case that too few pass.
@@ -386,12 +387,12 @@ def sample_rows(df: DataFrame, n: int = 200_000, seed: int = 0, margin: float =
     total = df.count()
     if total <= n:
         return df
-    keyed = df.withColumn("_u", F.rand(seed))
+    keyed = df.withColumn("_u", F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(2**53)) / F.lit(float(2**53)))
     p = min(1.0, (n + margin * math.sqrt(n) + 100) / total)
     while True:
         candidates = keyed.filter(F.col("_u") < p)
         if p >= 1.0 or candidates.count() >= n:
-            return candidates.orderBy("_u").limit(n).drop("_u")
+            return candidates.orderBy("_u", *df.columns).limit(n).drop("_u")
         p = min(1.0, p * 1.5)
 
 

@@ -33,20 +33,20 @@ def mart_sales_performance(fact_sales: DataFrame, stores: DataFrame, products: D
 
 
 def distinct_skus_approx(
-    fact_sales: DataFrame, stores: DataFrame, products: DataFrame, rsd: float = 0.01
+    fact_sales: DataFrame, stores: DataFrame, products: DataFrame, log_registers: int = 14
 ) -> DataFrame:
     """Approximate distinct items sold per region, category and month.
 
-    HyperLogLog++ keeps a fixed-size sketch per group, so the aggregation
-    never buffers the item ids of a group; HLL++ is exact in its sparse
-    range, which covers small counts.
+    Each group keeps a HyperLogLog sketch of at most ``2 ** log_registers``
+    registers instead of its item ids. Small groups are kept as lists of
+    hashes, which makes their counts exact; large ones are off by about 1%.
     """
     return (
         fact_sales.join(stores.select("store_id", "region"), "store_id", "left")
         .join(products.select("sku_id", "category"), "sku_id", "left")
         .groupBy("region", "category", F.trunc("sale_date", "month").alias("sale_month"))
         .agg(
-            F.approx_count_distinct("sku_id", rsd).alias("distinct_skus_estimate"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("sku_id", log_registers)), F.lit(0)).alias("distinct_skus_estimate"),
             F.count(F.lit(1)).alias("lines"),
         )
     )

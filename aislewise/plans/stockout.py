@@ -110,10 +110,10 @@ def prepare_split(spark: SparkSession, training_set: DataFrame) -> StockoutSplit
     kept = training_set.dropna(subset=inputs)
     kept_rows = kept.count()
     split = training.chronological_split(kept)
-    train = models.fit_layout(
-        training.with_class_weight(split.filter(F.col("side") == "train"), "balanced"), kept_rows
-    ).persist()
-    test = models.fit_layout(split.filter(F.col("side") == "test"), kept_rows // 4).persist()
+    order = [*training.STOCKOUT_ORDER_LEAD, *training.STOCKOUT_ORDER_REST]
+    weighted = training.with_class_weight(split.filter(F.col("side") == "train"), "balanced")
+    train = models.fit_layout(weighted, order).persist()
+    test = models.fit_layout(split.filter(F.col("side") == "test"), order).persist()
     train_rows = train.count()
     return StockoutSplit(train, test, train_rows, total - kept_rows)
 

@@ -14,6 +14,8 @@ from aislewise.functions.columns import run_id_of
 from aislewise.operators.alerts import ALERT_COLUMNS, ALERT_SCHEMA
 from aislewise.sources.storage import list_dirs
 
+# Text is logged as it is, with its outer spaces; quotes are doubled.
+CSV_TEXT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 _PREFIX = "run_id="
 
 
@@ -39,7 +41,7 @@ def alert_log_write(feed: DataFrame, root: str, run_ts: str) -> str:
     (
         ordered.select(*[F.col(c).cast("string") for c in ALERT_COLUMNS])
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**CSV_TEXT)
         .csv(run_folder(root, run_id))
     )
     return run_id
@@ -48,7 +50,7 @@ def alert_log_write(feed: DataFrame, root: str, run_ts: str) -> str:
 def read_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     return (
         spark.read.schema(ALERT_SCHEMA)
-        .option("header", True)
+        .options(**CSV_TEXT)
         .option("mode", "FAILFAST")
         .csv(run_folder(root, run_id))
         .withColumn("run_id", F.lit(run_id))

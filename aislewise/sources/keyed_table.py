@@ -33,7 +33,8 @@ def read_table(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     """The current rows (without the bucket column); empty when nothing was written yet."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema_ddl)
-    return spark.read.parquet(path).drop(BUCKET)
+    # The declared schema also reads a table whose first write was empty.
+    return spark.read.schema(schema_ddl).parquet(path).drop(BUCKET)
 
 
 def upsert(
@@ -62,7 +63,7 @@ def upsert(
     touched = [r[0] for r in removals.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+    current = spark.read.schema(staged.schema).parquet(path).filter(F.col(BUCKET).isin(touched))
     kept = current.join(removals.drop(BUCKET), list(replace_keys), "left_anti")
     merged = kept.unionByName(staged.select(*current.columns)).checkpoint()
     merged.write.mode("overwrite").options(**writer_opts).partitionBy(BUCKET).parquet(path)

@@ -47,7 +47,7 @@ def test_distinct_items_estimate_is_close(spark, sf001):
     for e in exact:
         est, lines = got[(e.region, e.category, e.sale_month)]
         assert lines == e.lines
-        assert abs(est - e.d) <= max(1, 0.05 * e.d)
+        assert est == e.d if e.d <= 100 else abs(est - e.d) <= 0.05 * e.d
 
 
 def test_sample_is_sized_seeded_and_drawn_from_the_table(spark, sf001):

@@ -1,25 +1,17 @@
-"""Model-fit inputs are merged by row count, never below the default parallelism and never split."""
+"""Model-fit inputs are laid out alike whatever the partitions they arrive in."""
 
 from __future__ import annotations
 
-from aislewise.operators import models
-
-
-def test_small_input_merges_to_default_parallelism(spark):
-    floor = spark.sparkContext.defaultParallelism
-    df = spark.range(1000).repartition(floor * 4)
-    out = models.fit_layout(df, 1000)
-    assert out.rdd.getNumPartitions() == floor
-    assert out.count() == 1000
+from pyspark.sql import functions as F
 
-
-def test_large_input_keeps_one_partition_per_block_of_rows(spark):
-    floor = spark.sparkContext.defaultParallelism
-    rows = models.ROWS_PER_FIT_TASK * (floor + 2)
-    df = spark.range(10).repartition(floor * 4)
-    assert models.fit_layout(df, rows).rdd.getNumPartitions() == floor + 2
+from aislewise.operators import models
 
 
-def test_partitions_are_never_split(spark):
-    df = spark.range(10).repartition(2)
-    assert models.fit_layout(df, 10**9).rdd.getNumPartitions() == 2
+def test_layout_depends_on_rows_only(spark):
+    df = spark.range(1000).withColumn("k", F.col("id") % 7)
+    parts = [
+        models.fit_layout(df.repartition(n), ["k", "id"], 5).select(F.spark_partition_id().alias("p"), "k", "id").collect()
+        for n in (1, 9)
+    ]
+    assert parts[0] == parts[1]
+    assert len({r.p for r in parts[0]}) == 5

@@ -23,10 +23,10 @@ def _table(spark):
     return rows, spark.createDataFrame(rows, "a double, b double, empty double, flat double")
 
 
-@pytest.mark.parametrize("bins,gather_limit", [(512, 50_000), (4, 10), (2, 1)])
-def test_matches_numpy(spark, bins, gather_limit):
+@pytest.mark.parametrize("bins", [512, 16])
+def test_matches_numpy(spark, bins):
     rows, df = _table(spark)
-    got = exact_quantiles(df, ["a", "b", "empty", "flat"], PROBS, bins=bins, gather_limit=gather_limit)
+    got = exact_quantiles(df, ["a", "b", "empty", "flat"], PROBS, bins=bins)
     for i, name in enumerate(["a", "b", "flat"]):
         vals = np.array([r[[0, 1, 3][i]] for r in rows if r[[0, 1, 3][i]] is not None], dtype=float)
         vals = vals[~np.isnan(vals)]
@@ -36,12 +36,12 @@ def test_matches_numpy(spark, bins, gather_limit):
 
 def test_single_row(spark):
     df = spark.createDataFrame([(7.0,)], "x double")
-    assert exact_quantiles(df, ["x"], (0.25, 0.5), bins=2, gather_limit=0) == {"x": [7.0, 7.0]}
+    assert exact_quantiles(df, ["x"], (0.25, 0.5), bins=2) == {"x": [7.0, 7.0]}
 
 
 def test_misleading_brackets_still_give_exact_values(spark):
     # A coarse summary brackets ranks loosely or wrongly; the search must recover.
     rows, df = _table(spark)
-    got = exact_quantiles(df, ["a"], PROBS, bins=3, gather_limit=5, accuracy=1)
+    got = exact_quantiles(df, ["a"], PROBS, bins=16, accuracy=1)
     vals = np.array([r[0] for r in rows], dtype=float)
     assert got["a"] == pytest.approx(list(np.quantile(vals, PROBS)), rel=1e-12, abs=1e-12)
