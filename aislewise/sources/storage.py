@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a folder that the caller itself wrote."""
+    fs, path = _fs_and_path(spark, location)
+    fs.delete(path, True)
+
+
 def list_dirs(spark: SparkSession, location: str) -> list[str]:
     """Names of the sub-folders of ``location`` (empty when it does not exist)."""
     fs, path = _fs_and_path(spark, location)

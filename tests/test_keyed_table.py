@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from glob import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from aislewise.sources import keyed_table
@@ -37,11 +39,12 @@ def test_untouched_month_folder_is_not_rewritten(spark, scratch_dir):
     bucket = keyed_table.month_bucket("sale_date")
     jan, feb = dt.date(2025, 1, 5), dt.date(2025, 2, 7)
     keyed_table.upsert(spark, path, _rows(spark, [("s1", "k1", jan, 3), ("s1", "k1", feb, 4)]), KEY, bucket)
-    jan_folder = os.path.join(path, "bucket=202501")
+    (jan_folder,) = glob(os.path.join(path, "data", "*", "bucket=202501"))
     before = sorted((f, os.path.getmtime(os.path.join(jan_folder, f))) for f in os.listdir(jan_folder))
     keyed_table.upsert(spark, path, _rows(spark, [("s1", "k1", feb, 5)]), KEY, bucket)
     after = sorted((f, os.path.getmtime(os.path.join(jan_folder, f))) for f in os.listdir(jan_folder))
     assert before == after
+    assert glob(os.path.join(path, "data", "*", "bucket=202501")) == [jan_folder]
     assert _table(spark, path) == [("s1", "k1", jan, 3), ("s1", "k1", feb, 5)]
 
 
@@ -66,3 +69,30 @@ def test_empty_upsert_changes_nothing(spark, scratch_dir):
 
 def test_missing_table_reads_empty(spark, scratch_dir):
     assert _table(spark, os.path.join(scratch_dir, "nothing")) == []
+
+
+def test_stop_before_publishing_loses_no_row(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "daily")
+    bucket, day = keyed_table.month_bucket("sale_date"), dt.date(2025, 1, 5)
+    keyed_table.upsert(spark, path, _rows(spark, [("s1", "k1", day, 1), ("s1", "k2", day, 2)]), KEY, bucket)
+    update = _rows(spark, [("s1", "k2", day, 7)])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(keyed_table, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            keyed_table.upsert(spark, path, update, KEY, bucket)
+    assert _table(spark, path) == [("s1", "k1", day, 1), ("s1", "k2", day, 2)]
+    keyed_table.upsert(spark, path, update, KEY, bucket)
+    assert _table(spark, path) == [("s1", "k1", day, 1), ("s1", "k2", day, 7)]
+
+
+def test_old_versions_go_and_null_keys_match(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "daily")
+    bucket = keyed_table.month_bucket("sale_date")
+    for units in range(4):
+        keyed_table.upsert(spark, path, _rows(spark, [("s1", None, None, units)]), KEY, bucket)
+    assert _table(spark, path) == [("s1", None, None, 3)]
+    assert len(glob(os.path.join(path, "data", "*", "bucket=*"))) == keyed_table.KEPT_VERSIONS
