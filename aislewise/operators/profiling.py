@@ -132,7 +132,8 @@ def profile_histogram(
             F.least(F.floor(F.lit(float(bins)) * (v - lo) / (hi - lo)), F.lit(bins - 1))
         )
         counts = (
-            stacked.join(bounds, ["table_name", "column_name"])
+            # One row of bounds per measure.
+            stacked.join(F.broadcast(bounds), ["table_name", "column_name"])
             .groupBy("table_name", "column_name", b.cast("int").alias("bin_index"))
             .agg(F.count(F.lit(1)).alias("row_count"))
         )
@@ -182,7 +183,8 @@ def profile_density(
         x = (lo - F.lit(3.0) * h) + k * ((hi + F.lit(3.0) * h) - (lo - F.lit(3.0) * h)) / F.lit(float(points - 1))
         u = (F.col("x") - F.col("v")) / h
         frames.append(
-            values.join(stats, keys)
+            # One row of statistics per measure.
+            values.join(F.broadcast(stats), keys)
             .withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
             .withColumn("x", x)
             .groupBy(*keys, "point_index", "x", "n", "h")

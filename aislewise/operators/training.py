@@ -20,6 +20,7 @@ from aislewise.functions.ranking import global_position
 from aislewise.functions.sqltext import with_ctes
 from aislewise.functions.windows import SERIES_KEY, series_window, trailing
 from aislewise.operators.features import DAILY_CTES
+from aislewise.sources.raw import ensure_checkpoint_dir
 
 LABEL = "stockout_within_14d"
 
@@ -139,13 +140,26 @@ def chronological_split(
 ) -> DataFrame:
     """Label the first floor(fraction × n) rows in (lead, rest) order ``train``, the rest ``test``.
 
-    The split is by row count, so one date may fall on both sides. Row
-    positions come from a range-partitioned sort, never a global window.
+    The split is by row count, so one date may fall on both sides. ``lead``
+    starts with the date. Row counts per date show on which date the cut falls;
+    only that date's rows are sorted, by range, never in a global window.
     """
-    n = df.count()
-    cut = math.floor(fraction * n)
-    positioned = global_position(df, [F.col(c).asc_nulls_first() for c in (*lead, *rest)], out="_pos")
-    return positioned.withColumn(side_col, F.when(F.col("_pos") <= cut, "train").otherwise("test")).drop("_pos")
+    date, *within = lead
+    # One row per calendar day.
+    days = sorted(map(tuple, df.groupBy(date).count().collect()), key=lambda d: (d[0] is not None, d[0]))
+    left = math.floor(fraction * sum(n for _, n in days))
+    for day, n in days:
+        if left < n:
+            break
+        left -= n
+    else:
+        return df.withColumn(side_col, F.lit("train"))
+    on_day = F.col(date).eqNullSafe(F.lit(day))
+    earlier = F.lit(False) if day is None else F.col(date).isNull() | (F.col(date) < F.lit(day))
+    whole_days = df.filter(~on_day).withColumn(side_col, F.when(earlier, "train").otherwise("test"))
+    cut_day = global_position(df.filter(on_day), [F.col(c).asc_nulls_first() for c in (*within, *rest)], out="_pos")
+    cut_day = cut_day.withColumn(side_col, F.when(F.col("_pos") <= left, "train").otherwise("test")).drop("_pos")
+    return whole_days.unionByName(cut_day)
 
 
 def split_summary(split: DataFrame, date_col: str, label: str = LABEL) -> DataFrame:
@@ -157,6 +171,10 @@ def split_summary(split: DataFrame, date_col: str, label: str = LABEL) -> DataFr
     )
 
 
+#: A mapping of this many categories takes a few MB.
+MOST_BROADCAST_CODES = 100_000
+
+
 def category_codes(df: DataFrame, column: str = "category") -> DataFrame:
     """Zero-based codes of the distinct non-null values in code-point order (a catalog-sized table)."""
     values = df.select(column).filter(F.col(column).isNotNull()).distinct()
@@ -171,8 +189,10 @@ def encode_features(df: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     ``codes`` is the fitted mapping; by default it is fitted on ``df`` itself.
     Applying one mapping to later scoring data keeps codes stable.
     """
-    codes = codes if codes is not None else category_codes(df)
-    enc = df.join(codes, "category", "left")
+    ensure_checkpoint_dir(df.sparkSession)
+    codes = (codes if codes is not None else category_codes(df)).checkpoint()
+    # A few categories hold all rows, so the rows stay where they are unless the mapping is too large to send around.
+    enc = df.join(F.broadcast(codes) if codes.count() <= MOST_BROADCAST_CODES else codes, "category", "left")
     cols: list[Column] = [F.col("store_id"), F.col("sku_id"), F.col("snapshot_date")]
     for c in CLASSIFIER_INPUTS:
         if c == "category":

@@ -170,7 +170,7 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def eda_report(spark: SparkSession, root: str) -> DataFrame:
-    """One long table behind the exploratory charts: nulls, summaries, outliers, correlation, revenue."""
+    """One long table behind the exploratory charts: nulls, summaries, distributions, outliers, correlation, revenue."""
     r = Retail(spark, root)
     facts = _facts(r)
     dims = {"dim_stores": r.dim_stores, "dim_products": r.dim_products, "dim_suppliers": r.dim_suppliers}
@@ -188,6 +188,10 @@ def eda_report(spark: SparkSession, root: str) -> DataFrame:
                 F.concat_ws(".", "table_name", "column_name"),
                 ["count", "mean", "std", "min", "q25", "q50", "q75", "max"],
             ),
+            _long(profiling.profile_histogram(facts), "histogram", "measures",
+                  F.concat_ws(".", "table_name", "column_name", "bin_index"), ["bin_start", "bin_end", "row_count"]),
+            _long(profiling.profile_density(facts), "density", "measures",
+                  F.concat_ws(".", "table_name", "column_name", "point_index"), ["x", "density"]),
             _long(
                 outliers,
                 "outliers",

@@ -140,20 +140,26 @@ def save_model(model: PipelineModel, location: str) -> str:
 @dataclass
 class Baselines:
     split: StockoutSplit
-    logistic: PipelineModel
     forest: PipelineModel
     model_dir: str
+    logistic: PipelineModel | None = None
 
 
-def train_baselines(spark: SparkSession, root: str, model_dir: str | None = None) -> Baselines:
+def train_forest(spark: SparkSession, root: str, model_dir: str | None = None) -> Baselines:
+    """Fit and save the forest alone, which is all that scoring needs."""
     ensure_checkpoint_dir(spark)
     model_dir = model_dir or new_work_dir(spark, "stockout-models")
     s = prepare_split(spark, build_stockout_training_set(spark, root, f"{model_dir}/training_set"))
-    lr = models.fit_stockout_logistic(s.train)
     rf = models.fit_stockout_forest(s.train)
-    save_model(lr, f"{model_dir}/logistic_regression")
     save_model(rf, f"{model_dir}/random_forest")
-    return Baselines(s, lr, rf, model_dir)
+    return Baselines(s, rf, model_dir)
+
+
+def train_baselines(spark: SparkSession, root: str, model_dir: str | None = None) -> Baselines:
+    b = train_forest(spark, root, model_dir)
+    b.logistic = models.fit_stockout_logistic(b.split.train)
+    save_model(b.logistic, f"{b.model_dir}/logistic_regression")
+    return b
 
 
 def train_stockout_baselines(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +199,7 @@ def train_stockout_boosted(spark: SparkSession, root: str, rounds: int = 200) ->
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    b = train_baselines(spark, root)
+    b = train_forest(spark, root)
     out = models.feature_importance(b.forest)
     b.split.release()
     return out
@@ -222,7 +228,7 @@ def score_stockout_risk(
     """Forest probability for every in-stock snapshot from the cutoff on (rows with null inputs dropped)."""
     b = None
     if model is None:
-        b = train_baselines(spark, root)
+        b = train_forest(spark, root)
         model = b.forest
     r = Retail(spark, root)
     inputs = [c for c in training.CLASSIFIER_INPUTS if c != "category"]
@@ -249,11 +255,14 @@ def backtest_recapture(spark: SparkSession, root: str) -> DataFrame:
     return backtest.backtest_recapture(backtest_catchable(spark, root))
 
 
-def stockout_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the forest, score test-period snapshots and total what it would have caught."""
-    b = train_baselines(spark, root)
+def stockout_backtest(spark: SparkSession, root: str, saved_forest: str | None = None) -> DataFrame:
+    """Score test-period snapshots with a forest and total what it would have caught.
+
+    The forest is loaded from ``saved_forest``, or trained and saved first where that is not given.
+    """
+    b = train_forest(spark, root) if saved_forest is None else None
     r = Retail(spark, root)
-    scores = score_stockout_risk(spark, root, model=b.forest)
+    scores = score_stockout_risk(spark, root, model=b.forest if b else PipelineModel.load(saved_forest))
     catchable = backtest.backtest_catchable(scores, r.fact_stockouts, r.dim_products, r.dim_suppliers).persist()
     for row in backtest.backtest_recapture(catchable).collect():
         log.info(
@@ -266,5 +275,6 @@ def stockout_backtest(spark: SparkSession, root: str) -> DataFrame:
     summary = backtest.backtest_summary(catchable)
     out = spark.createDataFrame(summary.collect(), summary.schema)
     catchable.unpersist()
-    b.split.release()
+    if b:
+        b.split.release()
     return out

@@ -139,11 +139,13 @@ STORED_TABLES: tuple[str, ...] = tuple(s.name for s in STEPS)
 
 
 def input_stamp(spark: SparkSession, raw_root: str) -> str:
-    """A fingerprint of the raw files (paths, sizes, modification times)."""
+    """A fingerprint of the raw files, those in nested folders too (paths, sizes, modification times)."""
     entries = []
     for table in RAW_TABLES:
         fs, path = _fs_and_path(spark, raw_path(raw_root, table))
-        for status in fs.listStatus(path) if fs.exists(path) else []:
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            status = files.next()
             entries.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
     return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
 
