@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.chat import final_messages, formatted, learned_text, read_turns
 from aislewise.llm.decontamination import with_test_items
+from aislewise.llm.digests import fingerprint_drift
 from aislewise.llm.line_dedup import without_repeated_lines
 from aislewise.llm.mixing import with_copies, word_count
 from aislewise.llm.near_duplicates import near_duplicate_groups
@@ -17,7 +18,9 @@ from aislewise.llm.neighbour_quality import fit_votes, with_scores
 from aislewise.llm.quality_rules import judged
 from aislewise.llm.sharding import write_shards
 from aislewise.llm.substring_dedup import without_repeated_strings
+from aislewise.llm.target_sampling import importance_ranks
 from aislewise.llm.token_records import write_token_records
+from aislewise.llm.whitening import whitened
 from aislewise.sources.raw import new_work_dir, raw_path
 
 
@@ -121,3 +124,19 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     votes = fit_votes(documents, _table(spark, root, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return with_scores(documents, votes).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight as training data for the benchmark's kind of text, and the rank of the 5% drawn by it."""
+    return importance_ranks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight leading whitened components of every usable embedding."""
+    return whitened(_table(spark, root, "embeddings"))
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it is to those of a half replaced text and of the next document."""
+    found = fingerprint_drift(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
