@@ -7,9 +7,10 @@ Only stockout-risk alerts carry the item category.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,18 +76,21 @@ def alerts_stockout_risk(feat_inventory_risk: DataFrame, run_ts: str) -> DataFra
     return stockout_risk_from_latest(latest, run_ts)
 
 
-def _recent(df: DataFrame, date_col: str, days: int) -> DataFrame:
-    """Rows dated within ``days`` of the table's latest date (the anchor is a single scalar)."""
-    anchor = df.agg(F.max(date_col)).first()[0]
-    if anchor is None:
-        return df.limit(0)
-    return df.filter(F.col(date_col) >= F.date_sub(F.lit(anchor), days))
+def _newest_anomalies(df: DataFrame, date_col: str, days: int, ties: list[str], limit: int) -> DataFrame:
+    """The newest ``limit`` anomalies dated within ``days`` of the table's latest date.
+
+    The latest date is observed while the newest anomalies are picked, so the scores are computed once; at most ``limit``
+    rows pass through the driver.
+    """
+    seen = Observation()
+    newest = df.observe(seen, F.max(date_col).alias("latest")).where("is_anomaly").orderBy(F.desc(date_col), *ties).limit(limit)
+    rows = newest.collect()
+    return df.sparkSession.createDataFrame([r for r in rows if r[date_col] >= seen.get["latest"] - timedelta(days)], newest.schema)
 
 
 def alerts_sales_anomaly(anomaly_sales: DataFrame, run_ts: str, days: int = 7, limit: int = 50) -> DataFrame:
     """The newest ``limit`` sales anomalies dated within ``days`` of the latest sale date."""
-    recent = _recent(anomaly_sales, "sale_date", days).filter(F.col("is_anomaly"))
-    top = recent.orderBy(F.col("sale_date").desc(), "store_id", "sku_id").limit(limit)
+    top = _newest_anomalies(anomaly_sales, "sale_date", days, ["store_id", "sku_id"], limit)
     message = F.concat(
         F.lit("Sales "),
         F.col("anomaly_type"),
@@ -105,8 +109,7 @@ def alerts_sales_anomaly(anomaly_sales: DataFrame, run_ts: str, days: int = 7, l
 
 def alerts_inventory_anomaly(anomaly_inventory: DataFrame, run_ts: str, days: int = 7, limit: int = 50) -> DataFrame:
     """The newest ``limit`` inventory-change anomalies; direction follows the sign of the change."""
-    recent = _recent(anomaly_inventory, "snapshot_date", days).filter(F.col("is_anomaly"))
-    top = recent.orderBy(F.col("snapshot_date").desc(), "store_id", "sku_id", "day_over_day_change").limit(limit)
+    top = _newest_anomalies(anomaly_inventory, "snapshot_date", days, ["store_id", "sku_id", "day_over_day_change"], limit)
     change = F.col("day_over_day_change")
     direction = F.when(change < 0, F.lit("drop")).otherwise(F.lit("spike"))
     message = F.concat(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.columns import round_half_away, safe_ratio
@@ -19,15 +19,15 @@ from aislewise.operators.core import INVENTORY_CTES, REPLENISHMENT_CTES, SALES_C
 SERIES = ("store_id", "sku_id")
 
 
-def daily_totals(fact_sales: DataFrame) -> DataFrame:
-    """Per store, item and date: units, revenue, unweighted mean price and a 0/1 promotion flag.
+def daily_totals(fact_sales: DataFrame, *more_keys: str) -> DataFrame:
+    """Per store, item and date (and ``more_keys``): units, revenue, unweighted mean price and a 0/1 promotion flag.
 
     Money is summed as exact decimals and converted to double once, so the
     totals do not depend on the order lines arrive in (batch, stream or a
     re-run after a lost executor all give the same bits).
     """
     exact = "decimal(38,10)"
-    return fact_sales.groupBy("store_id", "sku_id", "sale_date").agg(
+    return fact_sales.groupBy("store_id", "sku_id", "sale_date", *more_keys).agg(
         F.sum("units_sold").alias("daily_units_sold"),
         F.sum(F.col("revenue").cast(exact)).cast("double").alias("daily_revenue"),
         F.avg(F.col("unit_price_actual").cast(exact)).cast("double").alias("avg_price"),
@@ -35,6 +35,18 @@ def daily_totals(fact_sales: DataFrame) -> DataFrame:
     )
 
 
+def calendar_columns(date: str, weekend_days: Sequence[int] = (5, 6), holiday_months: Sequence[int] = (11, 12)) -> list[Column]:
+    """Month, day of the week (from 0 = Sunday) and the weekend, December and holiday-season flags of a date."""
+    month, dow = F.month(date), (F.dayofweek(date) - 1).cast("int")
+    return [
+        month.cast("int").alias("month"),
+        dow.alias("day_of_week"),
+        dow.isin(*weekend_days).alias("is_weekend"),
+        (month == 12).alias("is_december"),
+        month.isin(*holiday_months).alias("is_holiday_season"),
+    ]
+
+
 def daily_context(
     daily: DataFrame,
     stores: DataFrame,
@@ -49,8 +61,6 @@ def daily_context(
     """
     st = stores.select("store_id", "region", "foot_traffic_tier", "store_format")
     pr = products.select("sku_id", "category", "subcategory", "is_perishable")
-    month = F.month("sale_date")
-    dow = (F.dayofweek("sale_date") - 1).cast("int")
     return (
         daily.join(st, "store_id", "left")
         .join(pr, "sku_id", "left")
@@ -62,11 +72,7 @@ def daily_context(
             "daily_revenue",
             "avg_price",
             "was_promoted",
-            month.cast("int").alias("month"),
-            dow.alias("day_of_week"),
-            dow.isin(*weekend_days).alias("is_weekend"),
-            (month == 12).alias("is_december"),
-            month.isin(*holiday_months).alias("is_holiday_season"),
+            *calendar_columns("sale_date", weekend_days, holiday_months),
             "region",
             "foot_traffic_tier",
             "store_format",

@@ -39,7 +39,7 @@ MODEL_INPUTS: tuple[str, ...] = tuple("category_code" if c == "category" else c
 
 # Tasks of a model fit. Forests draw their samples by partition, so a fixed number keeps a fit the same on any
 # cluster; for very large training sets pass more.
-FIT_PARTITIONS = 16
+FIT_PARTITIONS = 8
 
 
 def fit_layout(df: DataFrame, order: Sequence[str], partitions: int = FIT_PARTITIONS) -> DataFrame:

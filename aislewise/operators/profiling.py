@@ -379,22 +379,27 @@ def shortfall_preview(fact_replenishment: DataFrame, n: int = 10) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = 200_000, seed: int = 0, margin: float = 6.0) -> DataFrame:
     """A uniform sample of exactly min(n, rows) rows without replacement.
 
-    A hash of the seed and the row gives every row its key, so the same seed
-    and rows give the same sample however the files are split; the n smallest
-    keys form the sample. Identical rows are drawn one after the other. A
-    pre-filter keeps about ``n + margin·√n`` candidates so the final ordering
+    A hash of the seed, the row and the number of its copy gives every row its key, so the same seed and rows give the
+    same sample however the files are split, and copies of a repeated row are drawn independently; the n smallest
+    keys form the sample. A pre-filter keeps about ``n + margin·√n`` candidates so the final ordering
     sorts only those, never the whole table, and the threshold is widened in
     the rare case that too few pass.
     """
     total = df.count()
     if total <= n:
         return df
-    keyed = df.withColumn("_u", F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(2**53)) / F.lit(float(2**53)))
+    # Only rows whose hash repeats are grouped to number their copies; the others stay where they are.
+    hashed = df.withColumn("_h", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_h").count().where("count > 1").select("_h")
+    copies = hashed.join(repeated, "_h", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    rows = hashed.join(repeated, "_h", "left_anti").select(*df.columns, F.lit(1).alias("_copy")).union(numbered)
+    keyed = rows.withColumn("_u", F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(2**53)) / F.lit(float(2**53)))
     p = min(1.0, (n + margin * math.sqrt(n) + 100) / total)
     while True:
         candidates = keyed.filter(F.col("_u") < p)
         if p >= 1.0 or candidates.count() >= n:
-            return candidates.orderBy("_u", *df.columns).limit(n).drop("_u")
+            return candidates.orderBy("_u", *df.columns).limit(n).select(df.columns)
         p = min(1.0, p * 1.5)
 
 

@@ -137,6 +137,34 @@ def quality_report(tables: Tables) -> DataFrame:
     return _union([unique_rows, not_null_rows, rel_rows]).withColumn("passed", F.col("violations") == 0)
 
 
+def with_broken_rules(tables: Tables, table: str) -> DataFrame:
+    """A table's distinct rows with ``broken_rules``: the rules that each breaks, as ``test:column`` in alphabetical order.
+
+    All rows that share a key break its uniqueness. Parents count as they are in the raw tables, whatever rules they break.
+    """
+    rows, key = tables(table).distinct(), dict(KEYED_TABLES)[table]
+    columns = rows.columns
+    repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key, F.lit(True).alias("_repeated"))
+    rows = rows.join(repeated, key, "left")
+    broken = [F.when(F.col("_repeated"), F.lit(f"unique:{key}"))]
+    broken += [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for t, c in NOT_NULL_RULES if t == table]
+    for child, column, parent, parent_column in RELATIONSHIPS:
+        if child == table:
+            known = tables(parent).select(F.col(parent_column).alias(column), F.lit(True).alias(f"_known_{column}")).distinct()
+            rows = rows.join(known, column, "left")
+            orphan = F.col(column).isNotNull() & F.col(f"_known_{column}").isNull()
+            broken.append(F.when(orphan, F.lit(f"relationships:{column}")))
+    return rows.select(*columns, F.array_sort(F.array_compact(F.array(*broken))).alias("broken_rules"))
+
+
+def broken_rules_by_key(set_aside: DataFrame, table: str, key: str) -> DataFrame:
+    """Rows set aside per key, and every rule that one of them breaks."""
+    rules = F.array_sort(F.array_distinct(F.flatten(F.collect_set("broken_rules"))))
+    return set_aside.groupBy(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value")).agg(
+        F.count(F.lit(1)).alias("rows_set_aside"), F.array_join(rules, ",").alias("broken_rules")
+    )
+
+
 # ---------------------------------------------------------------------------
 # SQL checks (DuckDB over the raw tables).
 
@@ -184,3 +212,19 @@ LEFT JOIN (SELECT child_table, child_column, sum(orphan_rows) AS n FROM dq_relat
 UNION ALL
 SELECT 'not_null', table_name, column_name, null_rows, null_rows = 0 FROM dq_not_null""",
 )
+
+
+def _broken_select(table: str, key: str) -> str:
+    rules = [f"SELECT *, 'unique:{key}' AS rule FROM d WHERE {key} IN (SELECT {key} FROM d GROUP BY 1 HAVING count(*) > 1)"]
+    rules += [f"SELECT *, 'not_null:{c}' FROM d WHERE {c} IS NULL" for t, c in NOT_NULL_RULES if t == table]
+    rules += [
+        f"SELECT *, 'relationships:{c}' FROM d WHERE {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
+        for t, c, p, pc in RELATIONSHIPS
+        if t == table
+    ]
+    return f"""SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS key_value, CAST(count(DISTINCT n) AS BIGINT) AS rows_set_aside,
+       string_agg(DISTINCT rule, ',' ORDER BY rule) AS broken_rules
+FROM (WITH d AS (SELECT *, row_number() OVER () AS n FROM (SELECT DISTINCT * FROM {table})) {" UNION ALL ".join(rules)}) GROUP BY {key}"""
+
+
+ROWS_SET_ASIDE_SQL = "\nUNION ALL\n".join(_broken_select(t, c) for t, c in KEYED_TABLES)

@@ -303,3 +303,6 @@ FORECAST_TRAINING_SET_CTE = (
 FORECAST_CTES = DAILY_CTES + [FORECAST_TRAINING_SET_CTE]
 
 FORECAST_TRAINING_SET_SQL = with_ctes(FORECAST_CTES, "SELECT * FROM forecast_training_set")
+FORECAST_FEATURES_SQL = with_ctes(
+    FORECAST_CTES, f"SELECT store_id, sku_id, sale_date, daily_units_sold, {', '.join(FORECAST_LAGS)} FROM forecast_training_set"
+)

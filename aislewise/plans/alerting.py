@@ -3,6 +3,10 @@
 ``daily_alert_run`` builds the feed for a run stamp, writes it as that run's
 CSV log, reads back the latest log and digests it. Sending the digest (mail,
 chat) is left to the caller.
+
+The feed is made from four tables. ``alerts_from_warehouse`` reads them from a
+stored warehouse, which is what a daily job should do; the queries over a raw
+folder compute them first.
 """
 
 from __future__ import annotations
@@ -14,13 +18,14 @@ from pyspark.sql import functions as F
 
 from aislewise.operators import alerts
 from aislewise.plans.retail import Retail
+from aislewise.plans.warehouse import Warehouse
 from aislewise.sources import alert_log
 from aislewise.sources.raw import new_work_dir
 
 DEFAULT_RUN_TS = "2026-01-01 06:00:00"
 
 
-def alert_parts(r: Retail, run_ts: str) -> list[DataFrame]:
+def alert_parts(r: Retail | Warehouse, run_ts: str) -> list[DataFrame]:
     recs = r.mart_shelf_swap_recommendations
     return [
         alerts.alerts_stockout_risk(r.feat_inventory_risk, run_ts),
@@ -31,7 +36,7 @@ def alert_parts(r: Retail, run_ts: str) -> list[DataFrame]:
     ]
 
 
-def feed_of(r: Retail, run_ts: str) -> DataFrame:
+def feed_of(r: Retail | Warehouse, run_ts: str) -> DataFrame:
     return alerts.alert_feed(alert_parts(r, run_ts))
 
 
@@ -44,9 +49,9 @@ class AlertRun:
     digest: DataFrame
 
 
-def run_daily_alerts(spark: SparkSession, root: str, log_root: str, run_ts: str = DEFAULT_RUN_TS) -> AlertRun:
+def run_daily_alerts(tables: Retail | Warehouse, log_root: str, run_ts: str = DEFAULT_RUN_TS) -> AlertRun:
     """Build and log the feed for ``run_ts``, then digest the latest log under ``log_root``."""
-    feed = feed_of(Retail(spark, root), run_ts)
+    spark, feed = tables.spark, feed_of(tables, run_ts)
     run_id = alert_log.alert_log_write(feed, log_root, run_ts)
     latest = alert_log.alert_log_latest(spark, log_root)
     latest_id = alert_log.latest_run_id(spark, log_root) or run_id
@@ -54,6 +59,15 @@ def run_daily_alerts(spark: SparkSession, root: str, log_root: str, run_ts: str
     return AlertRun(feed, run_id, log_root, latest, digest)
 
 
+def alerts_from_warehouse(spark: SparkSession, warehouse: str, log_root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """The day's feed from the tables stored under ``warehouse``, logged under ``log_root``.
+
+    Raw tables aren't read: what arrived after the last build or update shows up after the next one. A missing or incomplete
+    table raises ``FileNotFoundError`` before anything is logged.
+    """
+    return run_daily_alerts(Warehouse(spark, warehouse), log_root, run_ts).feed
+
+
 # registered queries ---------------------------------------------------------
 def alerts_stockout_risk(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     return alerts.alerts_stockout_risk(Retail(spark, root).feat_inventory_risk, run_ts)
@@ -110,7 +124,7 @@ def daily_alert_run(
     spark: SparkSession, root: str, log_root: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """The run's feed in priority order (the log and digest are written as side results)."""
-    run = run_daily_alerts(spark, root, log_root or new_work_dir(spark, "alert-logs"), run_ts)
+    run = run_daily_alerts(Retail(spark, root), log_root or new_work_dir(spark, "alert-logs"), run_ts)
     run.digest.collect()
     return run.feed.orderBy("feed_rank").drop("feed_rank")
 
@@ -119,7 +133,7 @@ def send_alert_digest(
     spark: SparkSession, root: str, log_root: str | None = None, run_ts: str = DEFAULT_RUN_TS
 ) -> DataFrame:
     """The digest of the latest log (a fresh log folder gets this run's log first)."""
-    return run_daily_alerts(spark, root, log_root or new_work_dir(spark, "alert-logs"), run_ts).digest
+    return run_daily_alerts(Retail(spark, root), log_root or new_work_dir(spark, "alert-logs"), run_ts).digest
 
 
 def latest_digest(spark: SparkSession, log_root: str) -> DataFrame:

@@ -3,8 +3,8 @@
 ``Retail(spark, root)`` exposes every intermediate table as a lazy
 DataFrame. Nothing runs until an action, so Catalyst sees each query's whole
 plan and prunes columns and pushes filters down to the Parquet scans.
-A ``Retail`` built over stored tables (``Retail.from_tables``) reads parents
-from storage instead of recomputing them.
+``warehouse.Warehouse`` has the stored ones of these tables under the same
+names.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.operators import reports
+from aislewise.operators import promotions, reports
 from aislewise.plans.retail import Retail
 
 
@@ -135,3 +135,9 @@ def shelf_expansion_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def shelf_swap_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return Retail(spark, root).mart_shelf_swap_recommendations
+
+
+def promotion_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Each promotion's actual lift in units against the planned one."""
+    r = Retail(spark, root)
+    return promotions.promotion_lift(r.stg_promotions, r.stg_sales_transactions)

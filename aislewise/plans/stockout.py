@@ -16,12 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import backtest, models, training
+from aislewise.functions.columns import round_half_away
+from aislewise.functions.windows import top_k
+from aislewise.operators.alerts import latest_snapshot_order
 from aislewise.plans.retail import Retail
+from aislewise.plans.saved_models import save_for, saved_for
 from aislewise.sources.raw import ensure_checkpoint_dir, new_work_dir
 from aislewise.sources.storage import store_parquet
 
 log = logging.getLogger(__name__)
 
+#: The name under which the forest is saved for the raw tables that it was trained on.
+FOREST = "stockout-forest"
 KEEP = ("store_id", "sku_id", "snapshot_date", "units_on_hand")
 
 
@@ -141,6 +147,7 @@ def save_model(model: PipelineModel, location: str) -> str:
 class Baselines:
     split: StockoutSplit
     forest: PipelineModel
+    forest_location: str
     model_dir: str
     logistic: PipelineModel | None = None
 
@@ -151,8 +158,17 @@ def train_forest(spark: SparkSession, root: str, model_dir: str | None = None) -
     model_dir = model_dir or new_work_dir(spark, "stockout-models")
     s = prepare_split(spark, build_stockout_training_set(spark, root, f"{model_dir}/training_set"))
     rf = models.fit_stockout_forest(s.train)
-    save_model(rf, f"{model_dir}/random_forest")
-    return Baselines(s, rf, model_dir)
+    return Baselines(s, rf, save_for(spark, root, FOREST, rf), model_dir)
+
+
+def load_forest(spark: SparkSession, root: str) -> PipelineModel:
+    """The forest that was saved for these raw tables, trained and saved first if there is none."""
+    location = saved_for(spark, root, FOREST)
+    if location is None:
+        trained = train_forest(spark, root)
+        trained.split.release()
+        location = trained.forest_location
+    return PipelineModel.load(location)
 
 
 def train_baselines(spark: SparkSession, root: str, model_dir: str | None = None) -> Baselines:
@@ -199,18 +215,16 @@ def train_stockout_boosted(spark: SparkSession, root: str, rounds: int = 200) ->
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    b = train_forest(spark, root)
-    out = models.feature_importance(b.forest)
-    b.split.release()
-    return out
+    return models.feature_importance(load_forest(spark, root))
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Reload both saved pipelines from storage and compare their test scores with the originals."""
     b = train_baselines(spark, root)
     rows = []
+    saved = {"logistic_regression": f"{b.model_dir}/logistic_regression", "random_forest": b.forest_location}
     for name, model in (("logistic_regression", b.logistic), ("random_forest", b.forest)):
-        reloaded = PipelineModel.load(f"{b.model_dir}/{name}")
+        reloaded = PipelineModel.load(saved[name])
         before = models.positive_probability(model.transform(b.split.test), "_p0")
         base_cols = [*b.split.test.columns, "_p0"]
         after = models.positive_probability(reloaded.transform(before.select(*base_cols)), "_p1")
@@ -225,21 +239,59 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def score_stockout_risk(
     spark: SparkSession, root: str, model: PipelineModel | None = None, cutoff: str = backtest.CUTOFF
 ) -> DataFrame:
-    """Forest probability for every in-stock snapshot from the cutoff on (rows with null inputs dropped)."""
-    b = None
-    if model is None:
-        b = train_forest(spark, root)
-        model = b.forest
-    r = Retail(spark, root)
+    """Forest probability for every in-stock snapshot from the cutoff on (rows with null inputs dropped).
+
+    Without a ``model``, the forest saved for these raw tables is used.
+    """
+    model = model or load_forest(spark, root)
     inputs = [c for c in training.CLASSIFIER_INPUTS if c != "category"]
-    rows = r.feat_inventory_risk.filter(
+    rows = Retail(spark, root).feat_inventory_risk.filter(
         (F.col("is_stocked_out") == F.lit(False)) & (F.col("snapshot_date") >= F.lit(cutoff).cast("date"))
     ).dropna(subset=inputs)
-    if b is not None:
-        b.split.release()
     return models.score(model, rows, KEEP)
 
 
+def score_watchlist(feat_inventory_risk: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
+    """Stockout risk of each store and item by its latest snapshot, if that shows it in stock.
+
+    A row with a missing input stays on the list without a score.
+    """
+    latest = top_k(feat_inventory_risk, ["store_id", "sku_id"], latest_snapshot_order(), 1).where("not is_stocked_out")
+    inputs = list(training.CLASSIFIER_INPUTS)
+    shown = {f"own_{c}": F.col(c) for c in ("units_on_hand", "days_of_supply")}
+    missing = F.exists(F.array(*(F.col(c).isNull() for c in inputs)), lambda m: m)
+    # Stand-ins for missing inputs let all rows pass the model at once; the scores of such rows are dropped.
+    numbers = [c for c in inputs if c != "category" and c not in training.FLAG_INPUTS]
+    filled = latest.withColumns({"complete": ~missing, **shown}).fillna(0, numbers).fillna(False, list(training.FLAG_INPUTS))
+    scored = models.score(model, filled, ["store_id", "sku_id", "snapshot_date", "complete", *shown])
+    risk = F.when(F.col("complete"), F.col("risk_score"))
+    return scored.select(
+        "store_id",
+        "sku_id",
+        "snapshot_date",
+        F.col("own_units_on_hand").alias("units_on_hand"),
+        F.col("own_days_of_supply").alias("days_of_supply"),
+        risk.alias("risk_score"),
+        (risk >= threshold).alias("at_risk"),
+    )
+
+
+def stockout_watchlist(spark: SparkSession, root: str, forest: str, out: str) -> DataFrame:
+    """Score the day's watchlist with the forest saved at ``forest`` and store it at ``out``, replacing the previous one."""
+    store_parquet(score_watchlist(Retail(spark, root).feat_inventory_risk, PipelineModel.load(forest)), out)
+    return spark.read.parquet(out)
+
+
+def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Test metrics of always predicting no stockout, on the test rows that the classifiers get."""
+    inputs = [c for c in training.CLASSIFIER_INPUTS if c != "category"]
+    split = training.chronological_split(stockout_training_set(spark, root).dropna(subset=inputs))
+    counts = split.where("side = 'test'").agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col(training.LABEL) == 1).alias("positives"))
+    right = F.try_divide((F.col("test_rows") - F.col("positives")).cast("double"), F.col("test_rows").cast("double"))
+    never = (F.lit(0.0).alias(m) for m in ("precision", "recall", "f1"))
+    return counts.select("test_rows", "positives", round_half_away(right, 3).alias("accuracy"), *never)
+
+
 def backtest_catchable(spark: SparkSession, root: str) -> DataFrame:
     """Catchable test-period episodes under the rule score 8 / (8 + on hand)."""
     r = Retail(spark, root)
@@ -255,6 +307,11 @@ def backtest_recapture(spark: SparkSession, root: str) -> DataFrame:
     return backtest.backtest_recapture(backtest_catchable(spark, root))
 
 
+def backtest_annualized(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue a year that an early warning would recapture, at three success rates."""
+    return backtest.backtest_annualized(backtest_catchable(spark, root))
+
+
 def stockout_backtest(spark: SparkSession, root: str, saved_forest: str | None = None) -> DataFrame:
     """Score test-period snapshots with a forest and total what it would have caught.
 

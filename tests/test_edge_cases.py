@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,10 @@ def test_keyed_table_grows_from_an_empty_first_write(spark, scratch_dir):
     for rows in ([], [("s", day, 3)], [("s", day, 4)]):
         keyed_table.upsert(spark, path, spark.createDataFrame(rows, schema), ["store_id", "sale_date"], bucket)
         assert [tuple(r) for r in keyed_table.read_table(spark, path, schema).collect()] == rows
+
+
+def test_copies_of_a_repeated_row_are_drawn_independently(spark):
+    df = spark.range(50).selectExpr("id % 5 AS v", "'x' AS w")
+    drawn = [Counter(r.v for r in profiling.sample_rows(df, 10, seed=s).collect()) for s in range(6)]
+    assert all(sum(c.values()) == 10 and max(c.values()) < 10 for c in drawn)
+    assert max(len(c) for c in drawn) >= 4 and len({tuple(sorted(c.items())) for c in drawn}) > 1
