@@ -29,6 +29,7 @@ from aislewise.operators.training import (
     LABEL,
     standardization_stats,
 )
+from aislewise.sources.raw import ensure_checkpoint_dir
 
 FEATURES = "features"
 WEIGHT = "weight"
@@ -47,6 +48,15 @@ def fit_layout(df: DataFrame, order: Sequence[str], partitions: int = FIT_PARTIT
     return df.repartition(partitions, F.xxhash64(*order)).sortWithinPartitions(*order)
 
 
+def fit_input(prepared: DataFrame, label: str, *more: str) -> DataFrame:
+    """The columns that a fit reads, checkpointed and cached; release it after the fit.
+
+    A fit of trees is thousands of short tasks, and each carries the history of its input. The checkpoint leaves none.
+    """
+    ensure_checkpoint_dir(prepared.sparkSession)
+    return prepared.select(FEATURES, label, *more).checkpoint().persist()
+
+
 def _flag_sql(flags: Sequence[str], null_code: int | None = None) -> str:
     casts = []
     for f in flags:
@@ -108,7 +118,9 @@ def fit_stockout_logistic(train: DataFrame, max_iter: int = 1000) -> PipelineMod
         family="binomial",
     )
     prep = PipelineModel(stages=[*coding, scaler, _assembler(scaled=True)])
-    fitted = lr.fit(prep.transform(train))
+    rows = fit_input(prep.transform(train), LABEL, WEIGHT)
+    fitted = lr.fit(rows)
+    rows.unpersist()
     return PipelineModel(stages=[*coding, scaler, _assembler(scaled=True), fitted])
 
 
@@ -125,7 +137,9 @@ def fit_stockout_forest(train: DataFrame, trees: int = 100, depth: int = 10, see
         seed=seed,
     )
     prep = PipelineModel(stages=[*coding, _assembler(scaled=False)])
-    fitted = rf.fit(prep.transform(train))
+    rows = fit_input(prep.transform(train), LABEL, WEIGHT)
+    fitted = rf.fit(rows)
+    rows.unpersist()
     return PipelineModel(stages=[*coding, _assembler(scaled=False), fitted])
 
 
@@ -145,7 +159,9 @@ def fit_stockout_boosted(
         checkpointInterval=10,
     )
     prep = PipelineModel(stages=[*coding, _assembler(scaled=False)])
-    fitted = gbt.fit(prep.transform(train))
+    rows = fit_input(prep.transform(train), LABEL, WEIGHT)
+    fitted = gbt.fit(rows)
+    rows.unpersist()
     return PipelineModel(stages=[*coding, _assembler(scaled=False), fitted])
 
 
@@ -290,7 +306,9 @@ def fit_demand_gbt(
         checkpointInterval=10,
     )
     prep = PipelineModel(stages=[*coding, _demand_assembler()])
-    fitted = gbt.fit(prep.transform(train))
+    rows = fit_input(prep.transform(train), "daily_units_sold")
+    fitted = gbt.fit(rows)
+    rows.unpersist()
     return PipelineModel(stages=[*coding, _demand_assembler(), fitted])
 
 
