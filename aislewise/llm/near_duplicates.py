@@ -2,13 +2,13 @@
 
 Each document's distinct word shingles are reduced to ``BANDS * ROWS`` MinHash samples. Hashes of ``ROWS`` samples at a
 time are the band keys that bring candidates together; all samples, folded into a parity bitmap (an odd sketch), give
-a candidate pair's similarity from the population count of two bitmaps' XOR. What the estimate leaves is decided
-on the full shingle sets.
+a candidate pair's similarity from the population count of two bitmaps' XOR. The same count over bitmaps of the full
+sets bounds how many shingles differ. What both leave is decided on the full shingle sets.
 
 No bucket is expanded into all its pairs. Documents with equal sets share one node first. A bucket's nodes are
-then compared with its most typical member; the few that this leaves outside the member's group are compared
-with the nearest node of each other group in their buckets, and what is still apart with every plausible node of
-other groups. A pair at the threshold is missed with a chance of about 4 in 10 million (28 bands of 4).
+then compared with its most typical member, then with the most typical of those that this left outside the member's
+group. Nodes still apart are compared with nodes of other groups in their buckets, as far as what each shares with the
+bucket's typical member allows a link. A pair at the threshold is missed with a chance of about 4 in 10 million (28 bands of 4).
 """
 
 from __future__ import annotations
@@ -56,10 +56,12 @@ def _signatures(width: int):
             for first, last, data, at in text_chunks(batch.column("text")):
                 hashes, at = shingle_hashes(data, at, width)
                 sizes, sums = np.zeros(last - first, np.int64), np.zeros((2, last - first), np.uint64)
+                parity = np.zeros((last - first, SKETCH_WORDS * 64), np.uint8)
                 for i in np.flatnonzero(np.diff(at)):
                     own = np.sort(hashes[at[i] : at[i + 1]])
                     own = own[np.concatenate([[True], own[1:] != own[:-1]])]
                     sizes[i], sums[0, i], sums[1, i] = len(own), mix(own).sum(), mix(own + np.uint64(7)).sum()
+                    parity[i] = np.bincount((own % np.uint64(SKETCH_WORDS * 64)).astype(np.int64), minlength=SKETCH_WORDS * 64) & 1
                 full = np.flatnonzero(sizes)
                 bands, odd = [None] * (last - first), [None] * (last - first)
                 if len(full):
@@ -73,15 +75,16 @@ def _signatures(width: int):
                         *(pa.array(s.view(np.int64)) for s in sums),
                         pa.array(bands, pa.list_(pa.int64())),
                         pa.array(odd, pa.list_(pa.int64())),
+                        pa.array(list(np.packbits(parity, axis=1).view(np.int64)), pa.list_(pa.int64())),
                     ],
-                    ["id", "n_shingles", "set_a", "set_b", "bands", "odd"],
+                    ["id", "n_shingles", "set_a", "set_b", "bands", "odd", "parity"],
                 )
 
     return of_batches
 
 
 def _compared(width: int):
-    """Sizes of two texts' full shingle sets and of their intersection, with a bitmap of what only the first one has."""
+    """Sizes of two texts' full shingle sets and of their intersection, with bitmaps of what only either of them has."""
 
     def shingle_set(text) -> np.ndarray:
         _, _, data, at = next(text_chunks(pa.array([text], text.type)))
@@ -90,19 +93,20 @@ def _compared(width: int):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, None
         for batch in batches:
-            rows, extra = [], np.zeros((len(batch), SKETCH_WORDS * 64), np.uint8)
+            rows, (extra, lacks) = [], np.zeros((2, len(batch), SKETCH_WORDS * 64), np.uint8)
             for i, (a_text, b_text) in enumerate(zip(batch.column("a_text"), batch.column("b_text"), strict=True)):
                 # Pairs come sorted by their second text.
                 if hub is None or not hub.equals(b_text):
                     hub, hub_set = b_text, shingle_set(b_text)
                 own = shingle_set(a_text)
                 common = np.isin(own, hub_set, assume_unique=True)
-                extra[i, (own[~common] % np.uint64(SKETCH_WORDS * 64)).astype(np.int64)] = 1
+                for bitmap, alone in ((extra, own[~common]), (lacks, np.setdiff1d(hub_set, own, assume_unique=True))):
+                    bitmap[i, (alone % np.uint64(SKETCH_WORDS * 64)).astype(np.int64)] = 1
                 rows.append((len(own), len(hub_set), int(common.sum())))
-            bits = list(np.packbits(extra, axis=1).view(np.int64))
+            bits = [pa.array(list(np.packbits(b, axis=1).view(np.int64)), pa.list_(pa.int64())) for b in (extra, lacks)]
             sizes = np.array(rows, np.int64).reshape(-1, 3)
-            columns = [*batch.select(["a", "b"]).columns, *map(pa.array, sizes.T), pa.array(bits, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "a_size", "b_size", "both", "extra"])
+            columns = [*batch.select(["a", "b"]).columns, *map(pa.array, sizes.T), *bits]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "a_size", "b_size", "both", "extra", "lacks"])
 
     return of_batches
 
@@ -110,13 +114,15 @@ def _compared(width: int):
 def _may_link(percent: int) -> Column:
     """Whether two nodes can be similar enough, given how each compares with the centre of their bucket.
 
-    They share no more of the centre than either does; of the rest, no more than bits that are set in both their bitmaps
-    and shingles hidden behind others of the same bit. True where either was not compared.
+    Of the centre, they share what neither lacks; ``both`` counts what a node shares with it. Of the rest, they share no more
+    than bits that are set in both their bitmaps and shingles hidden behind others of the same bit; the same bounds how much they
+    both lack. True where either was not compared.
     """
-    size, both, hidden = (lambda x, c=c: F.col(f"{x}{c}") for c in ("size", "both", "hidden"))
-    rest = _bits("a_extra", "extra", Column.bitwiseAND)
-    most = F.least(both("a_"), both("")) + rest + F.least(hidden("a_"), hidden(""))
-    return F.coalesce(100 * most >= percent * (size("a_") + size("") - most), F.lit(True))
+    own = lambda c: (F.col(f"a_{c}"), F.col(c))
+    common = lambda c: _bits(f"a_{c}", c, Column.bitwiseAND) + F.least(*own(f"{c}_hidden"))
+    (size_a, size_b), (both_a, both_b) = own("size"), own("both")
+    most = F.least(both_a, both_b, both_a + both_b - F.col("centre_size") + common("lacks")) + common("extra")
+    return F.coalesce(100 * most >= percent * (size_a + size_b - most), F.lit(True))
 
 
 def _bits(one: str, other: str, combine) -> Column:
@@ -130,6 +136,14 @@ def _distance(one: str, other: str) -> Column:
     return _bits(one, other, Column.bitwiseXOR)
 
 
+def _differ_little(percent: int) -> Column:
+    """Whether two full sets can be similar enough by their parity bitmaps.
+
+    Each shingle that only one of them has flips one bit, so no more bits than shingles differ. No pair that is similar is lost.
+    """
+    return _distance("a_parity", "parity") * (100 + percent) <= (F.col("a_n_shingles") + F.col("n_shingles")) * (100 - percent)
+
+
 def _most_distance(similarity: float) -> int:
     """The expected distance of odd sketches of two sets with this similarity."""
     bits, toggles = SKETCH_WORDS * 64, 2 * (1 - similarity) * BANDS * ROWS
@@ -181,7 +195,7 @@ def _groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
     signatures = stored(
         docs.mapInArrow(
             _signatures(width),
-            "id long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>",
+            "id long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>, parity array<long>",
         ),
         "signatures",
     )
@@ -192,10 +206,10 @@ def _groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
     nodes = stored(
         signatures.join(nodes.withColumnRenamed("node", "id"), [*same, "id"])
         .dropDuplicates([*same, "id"])
-        .select(F.col("id").alias("node"), "bands", "odd"),
+        .select(F.col("id").alias("node"), "bands", "odd", "parity", "n_shingles"),
         "nodes",
     )
-    keyed = nodes.select("node", "odd", F.explode("bands").alias("key"))
+    keyed = nodes.select("node", "odd", "parity", "n_shingles", F.explode("bands").alias("key"))
     crowded = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     crowds = stored(keyed.join(crowded, "key"), "crowds")
     # The most typical member of a bucket is the one whose buckets hold the most nodes.
@@ -212,7 +226,7 @@ def _groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
         a, b = (docs.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
         return stored(
             pairs.distinct().join(a, "a").join(b, "b").mapInArrow(
-                _compared(width), "a long, b long, a_size long, b_size long, both long, extra array<long>"
+                _compared(width), "a long, b long, a_size long, b_size long, both long, extra array<long>, lacks array<long>"
             ),
             name,
         )
@@ -230,13 +244,15 @@ def _groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
     several = members.groupBy("id").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     links = with_centre.where(linked & (F.col("a") != F.col("b"))).select("a", "b")
     links = links.union(members.join(several, "id").where("node != b").select("node", "b")).distinct()
+    sizes = {"size": "a_size", "centre_size": "b_size", "both": "both", "extra": "extra", "lacks": "lacks"}
     known = with_centre.groupBy(F.col("a").alias("node"), F.col("b").alias("centre")).agg(
-        F.count(F.lit(1)).alias("n"), F.first("a_size").alias("size"), F.first("both").alias("both"), F.first("extra").alias("extra")
+        F.count(F.lit(1)).alias("n"), *(F.first(c).alias(name) for name, c in sizes.items())
     )
-    alone = F.aggregate("extra", F.lit(0), lambda n, x: n + F.bit_count(x))
-    known = known.where("n = 1").drop("n").withColumn("hidden", F.col("size") - F.col("both") - alone)
+    alone = lambda bitmap: F.aggregate(bitmap, F.lit(0), lambda n, x: n + F.bit_count(x))
+    hidden = {"extra_hidden": F.col("size") - F.col("both") - alone("extra"), "lacks_hidden": F.col("centre_size") - F.col("both") - alone("lacks")}
+    known = known.where("n = 1").drop("n").withColumns(hidden)
     centred = stored(centred.join(known, ["node", "centre"], "left"), "known")
-    facts = ["odd", "rank", "size", "both", "extra", "hidden"]
+    facts = ["odd", "parity", "n_shingles", "rank", *sizes, *hidden]
     for step in ("second", "others"):
         groups = connected_components(links, f"{work}/groups-{step}")
         main = groups.select(F.col("node").alias("centre"), F.col("component").alias("main"))
@@ -251,7 +267,7 @@ def _groups(documents: DataFrame, width: int, percent: int) -> DataFrame:
             # What is not with a bucket's centre may be a group of its own, with a centre of its own.
             second = apart.groupBy("key").agg(F.max(F.struct("a_rank", -F.col("a"))).alias("top"))
             others = placed.join(second.select("key", (-F.col("top.col2")).alias("node")), ["key", "node"])
-        near = _distance("a_odd", "odd") <= _most_distance(least)
+        near = (_distance("a_odd", "odd") <= _most_distance(least)) & _differ_little(percent)
         pairs = apart.join(others, "key").where((F.col("a_component") != F.col("component")) & near & _may_link(percent))
         links = links.union(compared(pairs.select("a", F.col("node").alias("b")), step).where(linked).select("a", "b"))
     groups = connected_components(links, f"{work}/groups")
