@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from aislewise.llm.shingles import mix, text_chunks
 from aislewise.sources.raw import new_work_dir
 
-GRAM = 16
+#: Bytes of an anchor, a multiple of 8: about five words, so that common phrases alone seldom bring texts together.
+GRAM = 32
 #: An anchor with more occurrences is split into parts of about this many.
 SPLIT_ROWS = 5000
 TEXT = ["doc", "version"]
@@ -43,7 +44,9 @@ def anchored_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
     if len(data) < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     words = _words(data)
-    grams = mix(words[: len(data) - GRAM + 1] ^ mix(words[8 : len(data) - GRAM + 9] + np.uint64(1)))
+    grams = np.zeros(len(data) - GRAM + 1, np.uint64)
+    for k in range(0, GRAM, 8):
+        grams = mix(words[k : k + len(grams)] ^ (grams + np.uint64(1)))
     bits = np.uint64(max(20, len(data).bit_length()))
     least = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
     span, width = 1, window - GRAM + 1
@@ -149,7 +152,8 @@ def _surroundings(window: int):
         names = [*TEXT, "anchor", "part", "split", "start", "bytes"]
         for batch in batches:
             for doc, version, text, runs in zip(*(batch.column(c) for c in (*TEXT, "text", "runs")), strict=True):
-                whole, runs = text.as_buffer().to_pybytes(), runs.as_py()
+                # Repeated rows have the same runs.
+                whole, runs = text.as_buffer().to_pybytes(), {r["start"]: r for r in runs.as_py()}.values()
                 out = [(r["anchor"], r["part"], r["split"], r["start"], whole[r["start"] : r["start"] + r["count"] + window - 1]) for r in runs]
                 ids = [pa.repeat(doc, len(out)), pa.repeat(version, len(out))]
                 kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.binary()]
@@ -243,7 +247,7 @@ def without_repeated_strings(documents: DataFrame, window: int = 200) -> DataFra
     parts = F.ceil(F.col("n") / SPLIT_ROWS)
     part = F.pmod(F.xxhash64("doc", "start"), parts).cast("int").alias("part")
     run = F.struct("anchor", "start", "count", part, (parts > 1).alias("split"))
-    runs = runs.distinct().join(shared, "anchor").groupBy(TEXT).agg(F.collect_list(run).alias("runs"))
+    runs = runs.join(shared, "anchor").groupBy(TEXT).agg(F.collect_list(run).alias("runs"))
     around = texts.join(runs, TEXT).mapInArrow(
         _surroundings(window), "doc long, version long, anchor long, part int, split boolean, start int, bytes binary"
     )
