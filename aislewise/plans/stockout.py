@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators import backtest, models, training
+from aislewise.operators import backtest, drift, models, training
 from aislewise.functions.columns import round_half_away
 from aislewise.functions.windows import top_k
 from aislewise.operators.alerts import latest_snapshot_order
@@ -282,6 +282,11 @@ def stockout_watchlist(spark: SparkSession, root: str, forest: str, out: str) ->
     return spark.read.parquet(out)
 
 
+def model_input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the inputs of the stockout models have moved since the test period began."""
+    return drift.input_drift(Retail(spark, root).feat_inventory_risk.where("not is_stocked_out"))
+
+
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Test metrics of always predicting no stockout, on the test rows that the classifiers get."""
     inputs = [c for c in training.CLASSIFIER_INPUTS if c != "category"]
