@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aislewise.llm.shingles import shingle_hashes, text_chunks
+from aislewise.sources.raw import new_work_dir
 
 SAMPLES = 64
 #: Text of test items, in bytes, that one pass over the documents looks for; larger test sets take several passes.
@@ -103,11 +104,16 @@ def with_test_items(documents: DataFrame, items: DataFrame, width: int = 5, perc
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = total // ITEM_BYTES_PER_PASS + 1
     kind = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("containment", T.DoubleType())]))
+    work = new_work_dir(documents.sparkSession, "test-items") if passes > 1 else None
     out = documents.withColumn("test_items", F.array().cast(kind))
     for k in range(passes):
         # One pass's share of the items, about ITEM_BYTES_PER_PASS of text.
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         out = _searched(out, ItemIndex([r.text for r in own], width, percent), [r.item_id for r in own])
+        if k + 1 < passes:
+            # Stored, so that a worker holds the items of one pass at a time.
+            out.write.parquet(f"{work}/{k}")
+            out = documents.sparkSession.read.parquet(f"{work}/{k}")
     return out
 
 

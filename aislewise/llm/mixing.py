@@ -98,8 +98,10 @@ def with_copies(
     source of its own. Own columns of the new names are replaced.
     """
     spark, work = sized.sparkSession, new_work_dir(sized.sparkSession, "mixing")
-    sized = sized.drop("source_size", "target", "copies")
-    columns = sized.columns
+    # Own columns go by their place until the end, so that their names can't clash with those in between.
+    made = ("source_size", "target", "copies")
+    names = {c: c if c in ("source", "size") else f"own_{i}" for i, c in enumerate(sized.columns) if c not in made}
+    sized, columns = sized.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items())), list(names.values())
     sized.withColumn("size", F.coalesce("size", F.lit(0)).cast("long")).write.parquet(f"{work}/sized")
     sized = spark.read.parquet(f"{work}/sized")
     targets = source_targets(sized, weights, most_copies)
@@ -143,7 +145,7 @@ def with_copies(
         reduce(DataFrame.union, parts)
         .select("row.*", (F.col("row.whole") + F.col("extra")).alias("copies"))
         .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
-        .drop("times", "whole")
+        .select(*(F.col(n).alias(c) for c, n in names.items()), *made)
     )
 
 

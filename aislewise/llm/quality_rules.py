@@ -19,14 +19,14 @@ from aislewise.sources.raw import new_work_dir
 SPACE = r"[ \x09-\x0D]+"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts", "n_marks"]
 
-#: For each rule its measure, and the ranges in which it votes good and bad; elsewhere it abstains.
+#: For each rule its measure, and the ranges in which it votes good and bad; elsewhere, and on texts without words, it abstains.
 RULES = {
-    "symbols": ("n_symbols / n_words", (0.0, 0.02), (0.1, None)),
-    "capitals": ("n_capitals / word_chars", (0.0, 0.15), (0.3, None)),
-    "shouts": ("n_shouts / n_words", (0.0, 0.02), (0.1, None)),
-    "marks": ("n_marks / n_words", (0.0, 0.3), (0.45, None)),
-    "word_length": ("word_chars / n_words", (3.0, 10.0), (15.0, None)),
-    "repetition": ("n_repeat_words / n_words", (0.0, 0.1), (0.4, None)),
+    "symbols": ("try_divide(n_symbols, n_words)", (0.0, 0.02), (0.1, None)),
+    "capitals": ("try_divide(n_capitals, word_chars)", (0.0, 0.15), (0.3, None)),
+    "shouts": ("try_divide(n_shouts, n_words)", (0.0, 0.02), (0.1, None)),
+    "marks": ("try_divide(n_marks, n_words)", (0.0, 0.3), (0.45, None)),
+    "word_length": ("try_divide(word_chars, n_words)", (3.0, 10.0), (15.0, None)),
+    "repetition": ("try_divide(n_repeat_words, n_words)", (0.0, 0.1), (0.4, None)),
 }
 
 
@@ -37,10 +37,12 @@ def text_measures(documents: DataFrame) -> DataFrame:
     three-word window found twice or more in the text, ``n_dup_lines`` the lines with a word that equal an earlier one,
     ``n_marks`` ASCII punctuation. Null and empty texts measure 0.
     """
-    rest = [F.col(c) for c in documents.columns if c not in MEASURES]
-    text = F.coalesce(F.col("text"), F.lit(""))
+    # Own columns go by their place until the end, so that their names can't clash with those in between.
+    own = {c: f"own_{i}" for i, c in enumerate(documents.columns) if c not in MEASURES}
+    documents = documents.select(*(F.col(f"`{c}`").alias(n) for c, n in own.items()))
+    text = F.coalesce(F.col(own["text"]), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\f\r"))) > 0)
-    split = documents.select(*rest, F.array_remove(F.split(text, SPACE), "").alias("_words"), lines.alias("_lines"))
+    split = documents.select("*", F.array_remove(F.split(text, SPACE), "").alias("_words"), lines.alias("_lines"))
     word = lambda i: F.get(F.col("_words"), i)
     windows = F.transform(
         F.slice("_words", F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))),
@@ -56,8 +58,8 @@ def text_measures(documents: DataFrame) -> DataFrame:
         "_ordered", lambda x, i: x["h"].eqNullSafe(hash_at(i - 1)) | x["h"].eqNullSafe(hash_at(i + 1))
     )
     covered = F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2))))
-    return repeated.select(
-        *rest,
+    measured = repeated.select(
+        *own.values(),
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -67,6 +69,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
         (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).cast("long").alias("n_shouts"),
         F.regexp_count(text, F.lit(r"[!-/:-@\[-`{-~]")).cast("long").alias("n_marks"),
     )
+    return measured.select(*(F.col(n).alias(c) for c, n in own.items()), *MEASURES)
 
 
 def votes(rules: dict = RULES) -> dict[str, Column]:

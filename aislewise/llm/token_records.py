@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -149,7 +149,7 @@ def write_token_records(
     found = spark.read.parquet(f"{location}/found")
     # One row for each file.
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
-    earlier = F.sum("tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.sum("tokens").over(Window.orderBy(file_number()).rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("file", F.coalesce(earlier, F.lit(0)).alias("earlier"))
     (
         found.join(files, "file")
@@ -159,6 +159,11 @@ def write_token_records(
     return spark.read.parquet(f"{location}/index")
 
 
+def file_number(file: str = "file") -> Column:
+    """The place of a file among those of one write. As text, names are out of order from the 100,001st file on."""
+    return F.regexp_extract(file, r"part-(\d+)[^/]*$", 1).cast("long")
+
+
 def read_files(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.format("binaryFile").load(f"{location}/records").where("length > 0").select("path", "content")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
@@ -12,16 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aislewise.llm import queries
+from aislewise.llm import decontamination, queries
 from aislewise.llm.chat import final_messages, formatted, learned_text, read_turns
 from aislewise.llm.decontamination import with_test_items
 from aislewise.llm.mixing import mixed_documents, with_copies
 from aislewise.llm.neighbour_quality import fit_votes, with_scores
 from aislewise.llm.quality_rules import judged, text_measures
 from aislewise.llm.sharding import write_shards
-from aislewise.llm.token_records import read_tokens, write_token_records
+from aislewise.llm.token_records import file_number, read_tokens, write_token_records
 
-from .corpus import corpus, nothing, prose, rows
+from .corpus import LOWER, corpus, nothing, prose, rows
 
 
 def test_items_are_found_inside_long_texts(spark):
@@ -37,6 +38,27 @@ def test_items_are_found_inside_long_texts(spark):
     assert found.count() == len(rows())
 
 
+def test_items_in_several_passes_equal_brute_force(spark, monkeypatch):
+    texts = {d: t or "" for d, t, *_ in rows() if d is not None and d != 6}
+    items = [(d, " ".join(t.split()[5 : 25 + d])) for d, t in texts.items() if d < 12] + [(100, prose(900, 50))]
+    grams = lambda t: {tuple(w[i : i + 5]) for w in [re.findall(r"[^\x20\x09-\x0D]+", t.translate(LOWER))] for i in range(len(w) - 4)}
+    sets = {i: grams(t) for i, t in items}
+    want = {(d, i) for d, t in texts.items() for own in [grams(t)] for i, s in sets.items() if 5 * len(s & own) >= 4 * len(s)}
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_PASS", 900)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = with_test_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, i.item_id) for r in found.collect() for i in r.test_items} == want and len(want) > 12
+
+
+def test_own_columns_keep_any_name(spark):
+    names = ["_words", "_lines", "_windows", "_ordered", "times", "n", "of", "whole", "row", "own_1", "p"]
+    docs = corpus(spark).select("*", *(F.lit(n).alias(n) for n in names))
+    for made in (judged(docs), with_copies(docs.withColumn("size", F.length("text")))):
+        assert made.columns[: len(docs.columns)] == docs.columns
+        got = made.collect()
+        assert len(got) == len(rows()) and all(r[n] == n for r in got for n in names)
+
+
 def test_text_measures(spark):
     for r in text_measures(corpus(spark)).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
@@ -104,6 +126,22 @@ def test_token_records_round_trip(spark, scratch_dir):
     assert Counter((r.doc_id, r.ids_crc32) for r in found) == Counter((d, crc(ids)) for (d, ids), n in want.items() for _ in range(n))
 
 
+def test_token_files_are_in_order_of_their_numbers(spark):
+    names = [f"hdfs://a/part-7/records/part-{n:05d}-1f-c000.txt" for n in (2, 10001, 100000)]
+    files = spark.createDataFrame([(n,) for n in names[::-1]], "file string")
+    assert [r.file for r in files.orderBy(file_number()).collect()] == names
+
+
+def test_chats_read_back(spark):
+    """Conversations made up for the test, one of them very long."""
+    said = [(1, 1, "assistant", "b </s>"), (1, 0, "user", "<|turn|>"), (1, 2, "assistant", None), (2, 0, "user", prose(5, 20_000))]
+    got = {r.conv_id: r for r in queries.chats_read_back(spark.createDataFrame(said, "conv_id long, turn int, role string, text string")).collect()}
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    turns = {1: "user\n<|turn|>\nassistant\nb </s>\nassistant\n\n", 2: f"user\n{said[3][3]}\n"}
+    assert {c: (r.n_turns, r.turns_sha256) for c, r in got.items()} == {1: (3, sha(turns[1])), 2: (1, sha(turns[2]))}
+    assert {c: (r.loss_chars, r.loss_sha256) for c, r in got.items()} == {1: (6, sha("b </s>")), 2: (0, sha(""))}
+
+
 def test_chat_events_fold_into_final_messages(spark):
     """Events and control strings made up for the test."""
     log = [
