@@ -154,6 +154,10 @@ def profile_histogram(
     return _union(frames)
 
 
+#: Bandwidths from a value at which the Gaussian kernel underflows to 0.
+KERNEL_REACH = 39.0
+
+
 def profile_density(
     facts: dict[str, DataFrame], measures: dict[str, tuple[str, ...]] = MEASURES, points: int = 200
 ) -> DataFrame:
@@ -162,9 +166,10 @@ def profile_density(
     Bandwidth is Scott's rule, sample std × n^(−1/5); the grid runs from
     min − 3h to max + 3h. Values are first counted per distinct value, so a
     measure with few distinct values (units, durations) costs a few thousand
-    kernel evaluations however many rows it has; each distinct value then
-    contributes to every grid point, and the per-point sums aggregate with
-    a map-side combine.
+    kernel evaluations however many rows it has. Each distinct value then
+    contributes to the grid points near it, beyond which the kernel is 0 in
+    double precision, and the per-point sums aggregate with a map-side
+    combine. With more rows the kernel gets narrower and meets fewer points.
     """
     norm = 1.0 / math.sqrt(2.0 * math.pi)
     frames = []
@@ -180,12 +185,19 @@ def profile_density(
         values = stacked.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
         lo, hi, h = F.col("lo"), F.col("hi"), F.col("h")
         k = F.col("point_index")
+        step = (hi - lo + F.lit(6.0) * h) / F.lit(float(points - 1))
+        place = lambda at: ((at - lo + F.lit(3.0) * h) / step).cast("int")
+        # The least value meets all points, so that none is missing from the curve.
+        near = F.sequence(
+            F.when(F.col("v") == lo, 0).otherwise(F.greatest(place(F.col("v") - KERNEL_REACH * h), F.lit(0))),
+            F.when(F.col("v") == lo, points - 1).otherwise(F.least(place(F.col("v") + KERNEL_REACH * h) + 1, F.lit(points - 1))),
+        )
         x = (lo - F.lit(3.0) * h) + k * ((hi + F.lit(3.0) * h) - (lo - F.lit(3.0) * h)) / F.lit(float(points - 1))
         u = (F.col("x") - F.col("v")) / h
         frames.append(
             # One row of statistics per measure.
             values.join(F.broadcast(stats), keys)
-            .withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+            .withColumn("point_index", F.explode(near))
             .withColumn("x", x)
             .groupBy(*keys, "point_index", "x", "n", "h")
             .agg(F.sum(F.col("c") * F.exp(F.lit(-0.5) * u * u)).alias("_d"))
