@@ -20,7 +20,7 @@ from aislewise.functions.columns import round_half_away
 from aislewise.functions.windows import top_k
 from aislewise.operators.alerts import latest_snapshot_order
 from aislewise.plans.retail import Retail
-from aislewise.plans.saved_models import save_for, saved_for
+from aislewise.plans.saved_models import fitted_on, save_for, saved_for
 from aislewise.sources.raw import ensure_checkpoint_dir, new_work_dir
 from aislewise.sources.storage import store_parquet
 
@@ -158,7 +158,8 @@ def train_forest(spark: SparkSession, root: str, model_dir: str | None = None) -
     model_dir = model_dir or new_work_dir(spark, "stockout-models")
     s = prepare_split(spark, build_stockout_training_set(spark, root, f"{model_dir}/training_set"))
     rf = models.fit_stockout_forest(s.train)
-    return Baselines(s, rf, save_for(spark, root, FOREST, rf), model_dir)
+    last = s.train.agg(F.max("snapshot_date")).first()[0]
+    return Baselines(s, rf, save_for(spark, root, FOREST, rf, (last, s.train_rows)), model_dir)
 
 
 def load_forest(spark: SparkSession, root: str) -> PipelineModel:
@@ -171,6 +172,41 @@ def load_forest(spark: SparkSession, root: str) -> PipelineModel:
     return PipelineModel.load(location)
 
 
+def retrain_stockout_model(spark: SparkSession, root: str, name: str = FOREST, horizon: int = 14) -> DataFrame:
+    """Fit the forest on newer rows and let it replace the one saved as ``name`` if it ranks the latest snapshots better.
+
+    Both are judged on four weeks of snapshots that end ``horizon`` days before the latest one, so that their labels are complete.
+    The new forest learns from rows more than ``horizon`` days older than those, whose labels don't reach into them.
+    """
+    ensure_checkpoint_dir(spark)
+    saved = saved_for(spark, root, name)
+    if saved is None:
+        raise FileNotFoundError(f"no model is saved as {name!r} for {root}")
+    rows = build_stockout_training_set(spark, root).dropna(subset=list(training.CLASSIFIER_INPUTS))
+    latest = F.lit(Retail(spark, root).stg_inventory_snapshots.agg(F.max("snapshot_date")).first()[0])
+    first = F.date_sub(latest, horizon + 27)
+    test = rows.where(F.col("snapshot_date").between(first, F.date_sub(latest, horizon))).persist()
+    order = [*training.STOCKOUT_ORDER_LEAD, *training.STOCKOUT_ORDER_REST]
+    older = rows.where(F.col("snapshot_date") < F.date_sub(first, horizon))
+    train = models.fit_layout(training.with_class_weight(older, "balanced"), order).persist()
+    forest = models.fit_stockout_forest(train)
+    fitted = {"saved": fitted_on(spark, saved), "retrained": train.agg(F.max("snapshot_date"), F.count(F.lit(1))).first()}
+    auc = {
+        kind: models.roc_auc_value(models.positive_probability(model.transform(test)))
+        for kind, model in (("saved", PipelineModel.load(saved)), ("retrained", forest))
+    }
+    better = None not in auc.values() and auc["retrained"] > auc["saved"]
+    if better:
+        save_for(spark, root, name, forest, fitted["retrained"])
+    counts = test.agg(F.count(F.lit(1)), F.count_if(F.col(training.LABEL) == 1)).first()
+    train.unpersist()
+    test.unpersist()
+    return spark.createDataFrame(
+        [(kind, *fitted[kind], *counts, auc[kind], (kind == "retrained") == better) for kind in auc],
+        "model string, trained_to date, train_rows long, test_rows long, positives long, roc_auc double, in_use boolean",
+    )
+
+
 def train_baselines(spark: SparkSession, root: str, model_dir: str | None = None) -> Baselines:
     b = train_forest(spark, root, model_dir)
     b.logistic = models.fit_stockout_logistic(b.split.train)

@@ -54,6 +54,25 @@ def test_forest_beats_chance(spark, sf0001, forest):
     assert models.roc_auc_value(scored) > 0.6
 
 
+def test_better_forest_replaces_the_saved_one(spark, sf0001, forest):
+    rows = stockout.stockout_training_set(spark, sf0001).dropna(subset=list(training.CLASSIFIER_INPUTS))
+    # A stump fitted on one day stands for an outdated model.
+    first = training.with_class_weight(rows.where("snapshot_date < '2024-01-08'"))
+    poor = models.fit_stockout_forest(first, trees=1, depth=1)
+    saved_models.save_for(spark, sf0001, "outdated", poor, (dt.date(2024, 1, 7), first.count()))
+    before = saved_models.saved_for(spark, sf0001, "outdated")
+    old, new = stockout.retrain_stockout_model(spark, sf0001, "outdated").collect()
+    latest = max(r[0] for r in Retail(spark, sf0001).stg_inventory_snapshots.select("snapshot_date").collect())
+    ages = [((latest - r.snapshot_date).days, r.stockout_within_14d) for r in rows.collect()]
+    test = [y for age, y in ages if 14 <= age <= 41]
+    assert (old.model, old.trained_to, old.train_rows, old.in_use) == ("saved", dt.date(2024, 1, 7), first.count(), False)
+    assert (new.model, new.train_rows, new.in_use) == ("retrained", sum(age > 55 for age, _ in ages), True)
+    assert new.trained_to < latest - dt.timedelta(55) and new.roc_auc > old.roc_auc
+    assert {(r.test_rows, r.positives) for r in (old, new)} == {(len(test), sum(test))}
+    after = saved_models.saved_for(spark, sf0001, "outdated")
+    assert after != before and tuple(saved_models.fitted_on(spark, after)) == (new.trained_to, new.train_rows)
+
+
 def test_majority_baseline_counts_the_later_fifth(spark, sf0001):
     rows = stockout.stockout_training_set(spark, sf0001).dropna(subset=[c for c in training.CLASSIFIER_INPUTS if c != "category"]).collect()
     order = ("snapshot_date", "store_id", "sku_id", "units_on_hand", "units_in_backroom", "days_of_supply")
