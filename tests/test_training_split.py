@@ -37,6 +37,17 @@ def test_histogram_rows_are_not_shuffled_by_measure(spark):
     assert "BroadcastHashJoin" in counts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_labelled_days_are_not_sent_to_every_executor(spark):
+    inputs = "units_on_hand long, is_stocked_out boolean, " + ", ".join(f"{c} int" for c in training.CLASSIFIER_INPUTS[1:])
+    rest = [None] * (len(training.CLASSIFIER_INPUTS) - 1)
+    days = [("s", "i", dt.date(2025, 1, d), 1, False, *rest) for d in (5, 6, 19, 20)]
+    snapshots = spark.createDataFrame(days, f"store_id string, sku_id string, snapshot_date date, {inputs}")
+    episodes = spark.createDataFrame([("s", "i", dt.date(2025, 1, 20))] * 2, "store_id string, sku_id string, stockout_date date")
+    labelled = training.stockout_training_set(snapshots, episodes)
+    assert {r.snapshot_date.day: r[training.LABEL] for r in labelled.collect()} == {5: 0, 6: 1, 19: 1, 20: 0}
+    assert "Broadcast" not in labelled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_input_stamp_sees_nested_folders(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "stores.parquet", "region=North")
     os.makedirs(folder)
