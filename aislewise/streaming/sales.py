@@ -87,9 +87,11 @@ class SalesStreams:
             .drop("_k")
         )
         scored = anomalies.anomaly_sales(recent.unionByName(context).drop("_from"), window=CONTEXT_ROWS)
-        rescored = scored.join(changed, SERIES_KEY).filter(F.col("sale_date") >= F.col("_from")).drop("_from")
+        # Kept for the upsert, which passes over its rows three times.
+        rescored = scored.join(changed, SERIES_KEY).filter(F.col("sale_date") >= F.col("_from")).drop("_from").persist()
         # Every stored day from ``_from`` on is still a daily row, so its new score replaces it by key.
         keyed_table.upsert(self.spark, self.anomaly_path, rescored, DAY_KEY, keyed_table.month_bucket("sale_date"))
+        rescored.unpersist()
 
     def start(self, lines: DataFrame, stores: DataFrame, products: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
