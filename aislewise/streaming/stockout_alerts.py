@@ -67,7 +67,10 @@ class StockoutAlertStream:
         return alerts.stockout_risk_from_latest(risk, run_ts)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert(self.spark, self.state_path, batch, KEY, keyed_table.hash_bucket(KEY, self.buckets))
+        # Kept for the upsert, which would otherwise read the arrivals and their states once for each pass over its rows.
+        states = batch.repartition(*KEY).persist()
+        keyed_table.upsert(self.spark, self.state_path, states, KEY, keyed_table.hash_bucket(KEY, self.buckets))
+        states.unpersist()
 
     def start(self, snapshots: DataFrame, available_now: bool = True, processing_time: str | None = None
               ) -> StreamingQuery:
