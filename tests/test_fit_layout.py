@@ -15,3 +15,7 @@ def test_layout_depends_on_rows_only(spark):
     ]
     assert parts[0] == parts[1]
     assert len({r.p for r in parts[0]}) == 5
+
+
+def test_large_fits_get_more_tasks():
+    assert [models.fit_partitions(n) for n in (0, 2_000_000, 2_000_001, 20_000_000)] == [8, 8, 9, 80]
