@@ -29,8 +29,8 @@ from tokenizers import Tokenizer
 
 HEAD, FOOT = struct.calcsize("<QI"), struct.calcsize("<I")
 NO_ID = -(2**63)
-#: A worker forgets the tokens of words that it has seen beyond this many.
-KNOWN_WORDS = 1_000_000
+#: A worker forgets the tokens of words that it has seen beyond this many, so that this memory has a bound.
+KNOWN_WORDS = 200_000
 _PUNCTUATION = re.compile(rb"(.*[a-z0-9])([.,!?;:|%$&*#]+)", re.DOTALL)
 _PLAIN = re.compile(rb"[a-z]+")
 
