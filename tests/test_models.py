@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from aislewise.operators import models, training
 from aislewise.plans import stockout
 
 
@@ -38,3 +40,19 @@ def test_scores_are_probabilities_of_in_stock_snapshots_from_the_cutoff(spark, s
     assert 0.0 <= agg.lo <= agg.hi <= 1.0
     assert agg.first >= dt.date(2025, 8, 4)
     assert agg.stocked_out == 0
+
+
+@pytest.mark.parametrize("fit", [models.fit_stockout_logistic, lambda rows: models.fit_stockout_forest(rows, trees=2, depth=2)])
+def test_fitted_classifiers_score_in_a_session_that_observes_metrics(spark, fit):
+    rows = spark.range(40).select(
+        *[(F.col("id") % 7 + i).cast("double").alias(c) for i, c in enumerate(training.CLASSIFIER_INPUTS) if c not in (*training.FLAG_INPUTS, "category")],
+        *[(F.col("id") % 2 == 0).alias(c) for c in training.FLAG_INPUTS],
+        F.concat(F.lit("c"), F.col("id") % 3).alias("category"),
+        (F.col("id") % 7 > 3).cast("int").alias(training.LABEL),
+        F.lit(1.0).alias(models.WEIGHT),
+    )
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 40}
+    scores = [r.risk_score for r in models.score(fit(rows), rows, ["category"]).collect()]
+    assert len(scores) == 40 and all(0 <= s <= 1 for s in scores)
