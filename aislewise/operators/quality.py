@@ -142,7 +142,9 @@ def with_broken_rules(tables: Tables, table: str) -> DataFrame:
 
     All rows that share a key break its uniqueness. Parents count as they are in the raw tables, whatever rules they break.
     """
-    rows, key = tables(table).distinct(), dict(KEYED_TABLES)[table]
+    key = dict(KEYED_TABLES)[table]
+    # Equal rows share their key, so one shuffle by key serves to drop repeats, to count keys and to join the counts.
+    rows = tables(table).repartition(key).distinct()
     columns = rows.columns
     repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key, F.lit(True).alias("_repeated"))
     rows = rows.join(repeated, key, "left")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators import quality
-from aislewise.sources.raw import RawTables, ensure_checkpoint_dir, new_work_dir, raw_path
-from aislewise.sources.storage import store_parquet
+from aislewise.sources.raw import RawTables, new_work_dir, raw_path
+from aislewise.sources.storage import remove, store_parquet
 
 
 def load_clean_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -18,16 +18,18 @@ def load_clean_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
     ``<out>/clean`` can be read like a raw folder. ``<out>/set_aside`` has the other rows in full, with ``broken_rules``. The report
     (rows read, repeats dropped, set aside and loaded) is stored as ``<out>/report``.
     """
-    ensure_checkpoint_dir(spark)
-    raw, report = RawTables(spark, root), []
+    raw, report, judged_dir = RawTables(spark, root), [], new_work_dir(spark, "judged-rows")
     for table, _ in quality.KEYED_TABLES:
-        judged = quality.with_broken_rules(raw.__getitem__, table).checkpoint()
+        # Parquet takes a small part of the space of a checkpoint.
+        store_parquet(quality.with_broken_rules(raw.__getitem__, table), raw_path(judged_dir, table))
+        judged = spark.read.parquet(raw_path(judged_dir, table))
         broken = F.size("broken_rules") > 0
         store_parquet(judged.where(~broken).drop("broken_rules"), raw_path(f"{out}/clean", table))
         store_parquet(judged.where(broken), raw_path(f"{out}/set_aside", table))
         rows, aside = judged.agg(F.count(F.lit(1)), F.count_if(broken)).first()
         read = raw[table].count()
         report.append((table, read, read - rows, aside, rows - aside))
+    remove(spark, judged_dir)
     columns = "table_name string, rows_read long, repeats_dropped long, rows_set_aside long, rows_loaded long"
     store_parquet(spark.createDataFrame(report, columns), f"{out}/report")
     return spark.read.parquet(f"{out}/report")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from aislewise.operators import quality
 from aislewise.plans import quarantine
 from aislewise.sources.raw import RawTables
+from aislewise.sources.schemas import RAW_SCHEMAS
 
 
 def test_rows_are_loaded_set_aside_or_repeats(spark, odd_dir, scratch_dir):
@@ -23,3 +24,10 @@ def test_rows_are_loaded_set_aside_or_repeats(spark, odd_dir, scratch_dir):
     again = f"{scratch_dir}/again"
     quarantine.load_clean_tables(spark, f"{scratch_dir}/clean", again)
     assert all("unique" not in r.broken_rules and "not_null" not in r.broken_rules for r in quarantine.rows_set_aside(spark, again).collect())
+
+
+def test_rows_are_shuffled_once_by_key(spark, capsys):
+    rows = {t: spark.createDataFrame([], schema) for t, schema in RAW_SCHEMAS.items()}
+    quality.with_broken_rules(rows.__getitem__, "sales_transactions").explain()
+    by_key = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(transaction_id" in line]
+    assert by_key and all("REPARTITION_BY_COL" in line for line in by_key)
