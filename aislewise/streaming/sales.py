@@ -6,7 +6,8 @@ In update mode each micro-batch emits the full current totals of the days it
 changed; ``foreachBatch`` upserts them into a stored table, which makes a
 replayed batch harmless. The stream's checkpoint holds the aggregation state
 and the source offsets, so a restarted query resumes without losing or
-double-counting a line.
+double-counting a line. That state grows with the number of days sold, so it
+lies on disk.
 
 The anomaly stream rescores, in every series a batch touched, the days from
 the earliest changed day on: a late line changes its day's total and so the
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.operators import anomalies, features
 from aislewise.sources import keyed_table
+from aislewise.streaming.state import state_on_disk
 
 DAY_KEY = ["store_id", "sku_id", "sale_date"]
 # Rows of history a rolling score looks back over.
@@ -105,4 +107,5 @@ class SalesStreams:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime=processing_time or "1 minute"
         )
-        return writer.start()
+        with state_on_disk(self.spark):
+            return writer.start()
