@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from aislewise.sources.schemas import RAW_SCHEMAS
+from aislewise.streaming.bounded_sales import BoundedSalesStream
 from aislewise.streaming.sales import SalesStreams
 from aislewise.streaming.state import PROVIDER
 
@@ -33,3 +34,9 @@ def test_daily_sales_keep_their_state_on_disk(spark, scratch_dir, arrived):
     assert _state_is_on_disk(stream.start(*arrived))
     assert [r.daily_units_sold for r in stream.daily().collect()] == [3]
     assert spark.conf.get(PROVIDER, None) == before
+
+
+def test_bounded_sales_keep_their_state_on_disk(spark, scratch_dir, arrived):
+    daily, late = BoundedSalesStream(spark, f"{scratch_dir}/stream").start(*arrived)
+    assert _state_is_on_disk(daily)
+    late.awaitTermination()
