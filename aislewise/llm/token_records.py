@@ -26,13 +26,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 HEAD, FOOT = struct.calcsize("<QI"), struct.calcsize("<I")
 NO_ID = -(2**63)
 #: A worker forgets the tokens of words that it has seen beyond this many, so that this memory has a bound.
-KNOWN_WORDS = 200_000
-_PUNCTUATION = re.compile(rb"(.*[a-z0-9])([.,!?;:|%$&*#]+)", re.DOTALL)
-_PLAIN = re.compile(rb"[a-z]+")
+KNOWN_WORDS = 300_000
+_PUNCTUATION = b".,!?;:|%$&*#"
+_ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+#: Lower-case or accented letters, in UTF-8.
+_LETTERS = re.compile(rb"(?:[a-z]+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 
 
 def masked_crc(data: bytes) -> int:
@@ -43,26 +46,42 @@ def masked_crc(data: bytes) -> int:
 class WordTokens(dict):
     """Token ids, as bytes, of what stands between two white spaces; the tokenizer is asked once for each word.
 
-    For tokenizers that lower-case, drop white space and never join letters with punctuation.
+    For byte-level tokenizers that lower-case, drop white space and never join letters with punctuation.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.older: dict[bytes, bytes] = {}
+        # The model knows a letter by the characters that stand for its bytes.
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = str.maketrans({c: spelled(c.lower())[0][0] for c in _ACCENTED})
 
     def __missing__(self, word: bytes) -> bytes:
-        if parts := _PUNCTUATION.fullmatch(word):
-            ids = self[parts[1]] + self[parts[2]]
-        elif _PLAIN.fullmatch(word):
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], self.type).tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.type).tobytes()
-        if len(self) >= KNOWN_WORDS:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._tokens(word)
+        if len(self) >= KNOWN_WORDS // 2:
+            # Words in use come back from the older half, so only those not seen for long are forgotten.
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def _tokens(self, word: bytes) -> bytes:
+        if word[-1] in _PUNCTUATION:
+            stem = word.rstrip(_PUNCTUATION)
+            if stem[-1:].isalnum() or _LETTERS.fullmatch(stem[-2:]):
+                return self[stem] + self[word[len(stem) :]]
+        if _LETTERS.fullmatch(word):
+            letters = word.decode()
+            ids = [t.id for t in self.model.tokenize(letters if word.isascii() else letters.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{'H' if self.type == '<u2' else 'I'}", *ids)
+
     def encode(self, text: bytes) -> bytes:
         # Special tokens are written with <| and keep their case.
         return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
@@ -78,7 +97,8 @@ def _records(tokenizer: str, end: int):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_tokens(tokenizer)
         last = np.array([end], words.type).tobytes()
-        for batch in batches:
+        # Parts of a batch, so that a worker doesn't hold the records of all its texts at once.
+        for batch in (whole[at : at + 1000] for whole in batches for at in range(0, len(whole), 1000)):
             out = []
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text"), strict=True):
                 ids = words.encode(text.as_buffer().to_pybytes()) if text.is_valid else b""

@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from aislewise.llm.mixing import mixed_documents, with_copies
 from aislewise.llm.neighbour_quality import fit_votes, with_scores
 from aislewise.llm.quality_rules import judged, text_measures
 from aislewise.llm.sharding import write_shards
-from aislewise.llm.token_records import file_number, read_tokens, write_token_records
+from aislewise.llm.token_records import WordTokens, file_number, read_tokens, write_token_records
 
 from .corpus import LOWER, corpus, nothing, prose, rows
 
@@ -105,11 +106,15 @@ def test_shards_hold_every_row_once_in_repeatable_order(spark):
     assert again == {(r.shard, r.slot): r.text for r in got}
 
 
+def tokenizer_file() -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
+        return f.read()
+
+
 def test_token_records_round_trip(spark, scratch_dir):
     from tokenizers import Tokenizer
 
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
-        content = f.read()
+    content = tokenizer_file()
     encode = lambda t: [*Tokenizer.from_str(content).encode(t or "", add_special_tokens=False).ids, 1]
     short = corpus(spark).where("coalesce(length(text), 0) < 10000")
     index = write_token_records(short, scratch_dir, content, end=1, file_bytes=5000)
@@ -126,6 +131,18 @@ def test_token_records_round_trip(spark, scratch_dir):
     assert Counter((r.doc_id, r.ids_crc32) for r in found) == Counter((d, crc(ids)) for (d, ids), n in want.items() for _ in range(n))
 
 
+def test_words_in_use_are_tokenized_once(monkeypatch):
+    monkeypatch.setattr("aislewise.llm.token_records.KNOWN_WORDS", 20)
+    words, asked = WordTokens(tokenizer_file()), []
+    tokenizer = words.tokenizer
+    words.tokenizer = SimpleNamespace(encode=lambda word, **how: asked.append(word) or tokenizer.encode(word, **how), model=tokenizer.model)
+    for i in range(100):
+        words.encode(f"often1 été, rare{i}".encode())
+    assert asked.count("often1") == 1 and "été" not in asked
+    for text in ("É ÀÉÎõü ß ÿ Ýa", "×a÷ éte cafe\u0301 é,, ª º", "É5É. l'Été's naïve...", "Ðð Þþ é.\u0301", "A, É, <|endoftext|>, É|"):
+        assert [*np.frombuffer(words.encode(text.encode()), words.type)] == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_are_in_order_of_their_numbers(spark):
     names = [f"hdfs://a/part-7/records/part-{n:05d}-1f-c000.txt" for n in (2, 10001, 100000)]
     files = spark.createDataFrame([(n,) for n in names[::-1]], "file string")
