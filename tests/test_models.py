@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 
 import pytest
 from pyspark.sql import Observation
@@ -56,3 +57,15 @@ def test_fitted_classifiers_score_in_a_session_that_observes_metrics(spark, fit)
     assert seen.get == {"n": 40}
     scores = [r.risk_score for r in models.score(fit(rows), rows, ["category"]).collect()]
     assert len(scores) == 40 and all(0 <= s <= 1 for s in scores)
+
+
+def test_both_boosted_classifiers_are_fitted_at_the_same_time(spark, sf0001, monkeypatch):
+    fit, both = models.fit_stockout_boosted, Barrier(2, timeout=120)
+
+    def fit_with_the_other(train, **how):
+        both.wait()
+        return fit(train, **how)
+
+    monkeypatch.setattr(models, "fit_stockout_boosted", fit_with_the_other)
+    rows = [r.model for r in stockout.train_stockout_boosted(spark, sf0001, rounds=2).collect()]
+    assert rows == ["logistic_regression", "random_forest", "gbt_ratio", "gbt_balanced"]
