@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from threading import Barrier
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -114,6 +115,19 @@ def test_binned_regressor_is_compared_with_the_saved_plain_one(spark, sf0001):
     assert rows["best_naive"].mae == pytest.approx(min(r.mae for m, r in plain.items() if m != "gbt"))
 
 
+def test_both_regressors_are_fitted_at_the_same_time(spark, sf0001, monkeypatch):
+    fit, both = models.fit_demand_gbt, Barrier(2, timeout=120)
+
+    def fit_with_the_other(train, **how):
+        both.wait()
+        return fit(train, **how)
+
+    monkeypatch.setattr(demand, "saved_for", lambda *where: None)
+    monkeypatch.setattr(models, "fit_demand_gbt", fit_with_the_other)
+    rows = [r.method for r in demand.train_demand_forecast_hist(spark, sf0001, rounds=1).collect()]
+    assert rows == ["gbt_hist", "gbt", "best_naive"]
+
+
 def test_forecast_inputs_ignore_gaps(spark):
     """A made-up series of eight selling days a month apart; the day before an item's first seventh row has no forecast."""
     lines = [("s", "i", dt.date(2025, m, 1), m, None, None, None) for m in range(1, 9)] + [("s", "j", dt.date(2025, m, 1), 1, None, None, None) for m in range(1, 7)]
